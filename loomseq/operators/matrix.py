@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomseq.operators.common import broadcast_if_small
 
 
 def fill_zero_counts(counts: DataFrame, samples: DataFrame, genes: DataFrame) -> DataFrame:
     """Every ``(sample, gene)`` of the sample and gene lists, 0 when uncounted.
 
-    The result is by definition the product of the two lists; the gene list
-    is reference data and is broadcast after a size check.
+    The result is by definition the product of the two lists.  The gene list
+    is reference data: it is gathered into one sorted array, attached to each
+    sample and exploded there, so each sample's rows are made where the
+    sample is.
     """
-    grid = samples.select("sample").distinct().crossJoin(broadcast_if_small(genes.select("gene").distinct()))
+    gene_list = genes.select("gene").distinct().agg(F.array_sort(F.collect_list("gene")).alias("__genes"))
+    grid = samples.select("sample").distinct().join(F.broadcast(gene_list), how="inner", on=F.lit(True)).select(
+        "sample", F.explode("__genes").alias("gene"))
     return grid.join(counts.select("sample", "gene", "count"), ["sample", "gene"], "left").select(
         "sample", "gene", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )
@@ -47,7 +50,7 @@ def expression_arrays(counts: DataFrame, samples: DataFrame, name_col: str = "ge
         F.map_from_entries(F.collect_list(F.struct("sample", F.col(value_col).cast("bigint")))).alias("m")
     )
     lst = sample_list(samples)
-    return by_name.crossJoin(F.broadcast(lst)).select(
+    return by_name.join(F.broadcast(lst), how="inner", on=F.lit(True)).select(
         F.col(name_col).alias(name_col),
         "samples",
         F.transform("samples", lambda s: F.element_at(F.col("m"), s)).alias("values"),

@@ -1,0 +1,85 @@
+"""Reference SQL for queries whose result plain SQL states directly.
+
+Each constant is written the naive way over the raw tables (registered as
+views under their table names) and is compared with the Spark jobs in the
+tests.  ``ORACLE`` maps a query to its statement.
+"""
+
+READ_LENGTH_HISTOGRAM_SQL = """
+SELECT file_name, CAST(length(seq) AS INTEGER) AS len, count(*) AS records
+FROM (SELECT DISTINCT * FROM fastq_records)
+GROUP BY 1, 2
+"""
+
+DUPLICATE_READ_RATE_SQL = """
+SELECT file_name, count(*) AS records, count(DISTINCT seq) AS distinct_seqs,
+       1 - count(DISTINCT seq) / count(*) AS dup_fraction
+FROM (SELECT DISTINCT * FROM fastq_records)
+GROUP BY 1
+"""
+
+GC_CONTENT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM fastq_records),
+b AS (
+  SELECT file_name,
+         length(seq) AS n,
+         length(seq) - length(regexp_replace(upper(seq), 'N', '', 'g')) AS nn,
+         length(seq) - length(regexp_replace(upper(seq), '[GC]', '', 'g')) AS gc,
+         length(seq) - length(regexp_replace(upper(seq), '[ACGT]', '', 'g')) AS acgt
+  FROM r)
+SELECT file_name, sum(n) AS bases, sum(nn) AS n_bases,
+       CASE WHEN sum(acgt) > 0 THEN sum(gc) / sum(acgt) END AS gc
+FROM b GROUP BY 1
+"""
+
+DECODE_SAM_FLAGS_SQL = """
+SELECT flag,
+  (flag & 1) <> 0 AS paired, (flag & 2) <> 0 AS proper_pair, (flag & 4) <> 0 AS unmapped,
+  (flag & 8) <> 0 AS mate_unmapped, (flag & 16) <> 0 AS reverse, (flag & 32) <> 0 AS mate_reverse,
+  (flag & 64) <> 0 AS first, (flag & 128) <> 0 AS second, (flag & 256) <> 0 AS secondary,
+  (flag & 512) <> 0 AS qc_fail, (flag & 1024) <> 0 AS duplicate, (flag & 2048) <> 0 AS supplementary,
+  count(*) AS rows
+FROM alignments GROUP BY flag
+"""
+
+INSERT_SIZE_HISTOGRAM_SQL = """
+WITH d AS (SELECT DISTINCT * FROM alignments),
+s AS (
+  SELECT regexp_replace(split_part(split_part(chunk, '/', -1), '.', 1), '^(.*)_part.*$', '\\1') AS sample,
+         flag, tlen,
+         coalesce(CAST(nullif(regexp_extract(tags, '(^|\\t)NH:i:([0-9]+)', 2), '') AS INTEGER), 1) AS nh
+  FROM d)
+SELECT sample, abs(tlen) AS insert, count(*) AS fragments
+FROM s
+WHERE (flag & 67) = 67 AND (flag & 2308) = 0 AND nh = 1 AND tlen <> 0
+GROUP BY 1, 2
+"""
+
+RESOLVE_ACCESSION_PATHS_SQL = """
+WITH t AS (
+  SELECT line_no, trim(line, E' \\t\\r\\n') AS accession FROM accession_lines),
+d AS (
+  SELECT line_no, accession, regexp_replace(accession, '[^0-9]', '', 'g') AS digits
+  FROM t WHERE accession <> '')
+SELECT line_no, accession,
+  CASE WHEN length(digits) > 9 THEN NULL
+       WHEN length(digits) >= 7 THEN substr(accession, 1, 6) || '/' || lpad(substr(digits, 7), 3, '0') || '/' || accession
+       ELSE substr(accession, 1, 6) || '/' || accession END AS path,
+  CASE WHEN length(digits) > 9 THEN 'error' ELSE 'ok' END AS status
+FROM d
+"""
+
+CHUNK_MANIFEST_SQL = """
+SELECT chunk_name, row_number() OVER (ORDER BY chunk_name) AS rank
+FROM (SELECT DISTINCT chunk AS chunk_name FROM alignments)
+"""
+
+ORACLE = {
+    "read_length_histogram": READ_LENGTH_HISTOGRAM_SQL,
+    "duplicate_read_rate": DUPLICATE_READ_RATE_SQL,
+    "gc_content_per_file": GC_CONTENT_SQL,
+    "decode_sam_flags": DECODE_SAM_FLAGS_SQL,
+    "insert_size_histogram": INSERT_SIZE_HISTOGRAM_SQL,
+    "resolve_accession_paths": RESOLVE_ACCESSION_PATHS_SQL,
+    "chunk_manifest": CHUNK_MANIFEST_SQL,
+}
