@@ -193,7 +193,7 @@ def _read_strand(flag_col):
 
 
 def overlap_mode_fragments(alignments: DataFrame, exons: DataFrame, strand: str = "forward",
-                           min_mapq: int = 10) -> DataFrame:
+                           min_mapq: int = 10, by_chunk: bool = False) -> DataFrame:
     """Per fragment: skip status and the gene of each overlap mode.
 
     Returns ``sample, qname, status, union_gene, strict_gene, nonempty_gene``.
@@ -207,7 +207,7 @@ def overlap_mode_fragments(alignments: DataFrame, exons: DataFrame, strand: str
     intersection when it covers every aligned base, and in the non-empty
     intersection when it covers every base that some gene covers.
     """
-    rows = fragment_rows(alignments, keep_secondary=False)
+    rows = fragment_rows(alignments, keep_secondary=False, by_chunk=by_chunk)
     rows = rows.withColumn("rstrand", _read_strand(F.col("flag")))
     aligned = cigar_length(F.col("cigar"), "M=X")
     state = rows.groupBy("sample", "qname").agg(

@@ -26,11 +26,12 @@ def long_metrics(wide: DataFrame, metrics: dict[str, str], key: list[str] | None
     return wide.select(*key, F.explode(F.array(*cols)).alias("m")).select(*key, "m.metric", "m.value")
 
 
-def samples_of(alignments: DataFrame) -> DataFrame:
-    """Distinct samples of an alignments table."""
+def samples_of(alignments: DataFrame, by_chunk: bool = False) -> DataFrame:
+    """Distinct samples (or chunks) of an alignments table."""
     from loomseq.functions.names import sample_name
 
-    return alignments.select(sample_name("chunk").alias("sample")).distinct()
+    unit = F.col("chunk") if by_chunk else sample_name("chunk")
+    return alignments.select(unit.alias("sample")).distinct()
 
 
 # ----------------------------------------------------------------- aligner QC
@@ -323,10 +324,10 @@ BASE_METRICS = {
 }
 
 
-def base_region_qc(alignments: DataFrame, transcripts: DataFrame) -> DataFrame:
+def base_region_qc(alignments: DataFrame, transcripts: DataFrame, by_chunk: bool = False) -> DataFrame:
     """Aligned bases per sample split into coding, UTR, intronic and
     intergenic, with total and aligned bases; 0 included."""
-    d = with_sample(alignments)
+    d = with_sample(alignments, by_chunk)
     rows = d.filter((F.col("flag").bitwiseAND(4 | PRIMARY_EXCLUDE) == 0) & (F.col("cigar") != "*"))
     totals = rows.groupBy("sample").agg(
         F.sum(cigar_length(F.col("cigar"), "MIS=X")).alias("pf_bases"),
@@ -348,7 +349,7 @@ def base_region_qc(alignments: DataFrame, transcripts: DataFrame) -> DataFrame:
     def z(c):
         return F.coalesce(F.col(c), F.lit(0))
 
-    wide = samples_of(alignments).join(totals, "sample", "left").join(by_region, "sample", "left").select(
+    wide = samples_of(alignments, by_chunk).join(totals, "sample", "left").join(by_region, "sample", "left").select(
         "sample",
         z("pf_bases").alias("pf_bases"),
         z("pf_aligned_bases").alias("pf_aligned_bases"),
@@ -369,11 +370,12 @@ STRAND_METRICS = {
 }
 
 
-def strand_qc(alignments: DataFrame, transcripts: DataFrame, specificity: str = "NONE") -> DataFrame:
+def strand_qc(alignments: DataFrame, transcripts: DataFrame, specificity: str = "NONE",
+              by_chunk: bool = False) -> DataFrame:
     """Correct and incorrect strand reads per sample for one strand
     specificity; reads overlapping transcripts of both strands count in
     neither; ``NONE`` gives zeros."""
-    d = with_sample(alignments)
+    d = with_sample(alignments, by_chunk)
     rows = d.filter((F.col("flag").bitwiseAND(4 | PRIMARY_EXCLUDE) == 0) & (F.col("cigar") != "*")).withColumn(
         "rid", F.struct("qname", "flag", "rname", "pos", "cigar")
     )
@@ -402,10 +404,11 @@ def strand_qc(alignments: DataFrame, transcripts: DataFrame, specificity: str =
     else:
         raise ValueError(f"unknown strand specificity {specificity!r}")
     if correct is None:
-        wide = samples_of(alignments).select("sample", F.lit(0).alias("correct"), F.lit(0).alias("incorrect"))
+        wide = samples_of(alignments, by_chunk).select("sample", F.lit(0).alias("correct"),
+                                                       F.lit(0).alias("incorrect"))
     else:
         counts = per_read.groupBy("sample").agg(
             F.count_if(correct).alias("correct"), F.count_if(~correct).alias("incorrect")
         )
-        wide = samples_of(alignments).join(counts, "sample", "left")
+        wide = samples_of(alignments, by_chunk).join(counts, "sample", "left")
     return long_metrics(wide.withColumn("ignored", F.lit(0)), STRAND_METRICS)

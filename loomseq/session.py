@@ -69,3 +69,36 @@ def local_path(uri: str) -> str:
 
 def ensure_dir(uri: str) -> None:
     os.makedirs(local_path(uri), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Jobs with Python functions on executors (Pandas UDFs, grouped maps, the
+    FASTQ data source) call this; it zips the installed package once per
+    application and registers it with ``addPyFile``, as ``--py-files`` would.
+    Nothing happens when workers can already import it.
+    """
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    fd, path = tempfile.mkstemp(prefix="loomseq-", suffix=".zip")
+    with os.fdopen(fd, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(path)
+    _SHIPPED.add(app)

@@ -23,6 +23,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from loomseq.functions.names import mate_of_file, run_of_file
 from loomseq.functions.reads import base_id
 from loomseq.operators.common import broadcast_if_small
+from loomseq.session import ship_package
 from loomseq.sources.manifest import manifest_entries
 
 READ_STRUCT = "struct<header:string,seq:string,plus:string,qual:string>"
@@ -90,6 +91,7 @@ class FastqDataSource(DataSource):
 
 def read_fastq(spark: SparkSession, paths: list[str]) -> DataFrame:
     """FASTQ files -> ``fastq_records`` rows (``record_no`` from 0 per file)."""
+    ship_package(spark)
     spark.dataSource.register(FastqDataSource)
     return spark.read.format("fastq").option("paths", ",".join(paths)).load()
 
