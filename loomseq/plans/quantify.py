@@ -281,3 +281,35 @@ def combine_results(spark: SparkSession, data_dir: str) -> DataFrame:
     for m in metrics:
         out = out.unionByName(m.select("sample", F.lit("qc").alias("kind"), F.col("metric").alias("name"), "value"))
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their names), written the
+# naive way; the tests compare the jobs above with these statements.
+
+DECODE_SAM_FLAGS_SQL = """
+SELECT flag,
+  (flag & 1) <> 0 AS paired, (flag & 2) <> 0 AS proper_pair, (flag & 4) <> 0 AS unmapped,
+  (flag & 8) <> 0 AS mate_unmapped, (flag & 16) <> 0 AS reverse, (flag & 32) <> 0 AS mate_reverse,
+  (flag & 64) <> 0 AS first, (flag & 128) <> 0 AS second, (flag & 256) <> 0 AS secondary,
+  (flag & 512) <> 0 AS qc_fail, (flag & 1024) <> 0 AS duplicate, (flag & 2048) <> 0 AS supplementary,
+  count(*) AS rows
+FROM alignments GROUP BY flag
+"""
+
+INSERT_SIZE_HISTOGRAM_SQL = """
+WITH d AS (SELECT DISTINCT * FROM alignments),
+s AS (
+  SELECT regexp_replace(split_part(split_part(chunk, '/', -1), '.', 1), '^(.*)_part.*$', '\\1') AS sample,
+         flag, tlen,
+         coalesce(CAST(nullif(regexp_extract(tags, '(^|\\t)NH:i:([0-9]+)', 2), '') AS INTEGER), 1) AS nh
+  FROM d)
+SELECT sample, abs(tlen) AS insert, count(*) AS fragments
+FROM s
+WHERE (flag & 67) = 67 AND (flag & 2308) = 0 AND nh = 1 AND tlen <> 0
+GROUP BY 1, 2
+"""
+
+CHUNK_MANIFEST_SQL = """
+SELECT chunk_name, row_number() OVER (ORDER BY chunk_name) AS rank
+FROM (SELECT DISTINCT chunk AS chunk_name FROM alignments)
+"""

@@ -216,3 +216,48 @@ def split_fastq_into_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     names = chunk_sink.chunk_names(saved, entries.select("sample", "file1").distinct())
     chunk_sink.write_manifest(names, f"{out}/chunk_manifest")
     return summary.join(names, ["sample", "chunk"]).select("sample", "chunk_name", "fragments")
+
+
+# Reference SQL (DuckDB, tables as views under their names), written the
+# naive way; the tests compare the jobs above with these statements.
+
+READ_LENGTH_HISTOGRAM_SQL = """
+SELECT file_name, CAST(length(seq) AS INTEGER) AS len, count(*) AS records
+FROM (SELECT DISTINCT * FROM fastq_records)
+GROUP BY 1, 2
+"""
+
+DUPLICATE_READ_RATE_SQL = """
+SELECT file_name, count(*) AS records, count(DISTINCT seq) AS distinct_seqs,
+       1 - count(DISTINCT seq) / count(*) AS dup_fraction
+FROM (SELECT DISTINCT * FROM fastq_records)
+GROUP BY 1
+"""
+
+GC_CONTENT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM fastq_records),
+b AS (
+  SELECT file_name,
+         length(seq) AS n,
+         length(seq) - length(regexp_replace(upper(seq), 'N', '', 'g')) AS nn,
+         length(seq) - length(regexp_replace(upper(seq), '[GC]', '', 'g')) AS gc,
+         length(seq) - length(regexp_replace(upper(seq), '[ACGT]', '', 'g')) AS acgt
+  FROM r)
+SELECT file_name, sum(n) AS bases, sum(nn) AS n_bases,
+       CASE WHEN sum(acgt) > 0 THEN sum(gc) / sum(acgt) END AS gc
+FROM b GROUP BY 1
+"""
+
+RESOLVE_ACCESSION_PATHS_SQL = """
+WITH t AS (
+  SELECT line_no, trim(line, E' \\t\\r\\n') AS accession FROM accession_lines),
+d AS (
+  SELECT line_no, accession, regexp_replace(accession, '[^0-9]', '', 'g') AS digits
+  FROM t WHERE accession <> '')
+SELECT line_no, accession,
+  CASE WHEN length(digits) > 9 THEN NULL
+       WHEN length(digits) >= 7 THEN substr(accession, 1, 6) || '/' || lpad(substr(digits, 7), 3, '0') || '/' || accession
+       ELSE substr(accession, 1, 6) || '/' || accession END AS path,
+  CASE WHEN length(digits) > 9 THEN 'error' ELSE 'ok' END AS status
+FROM d
+"""
