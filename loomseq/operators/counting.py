@@ -60,40 +60,64 @@ def fragment_rows(alignments: DataFrame, keep_secondary: bool = False, by_chunk:
     )
 
 
-def mate_blocks(rows: DataFrame, with_deletions: bool = True, extra: tuple = ()) -> DataFrame:
-    """One row per reference block of each mapped row."""
-    return rows.filter("mapped").select(
+def mate_blocks(rows: DataFrame, with_deletions: bool = True, extra: tuple = (),
+                use=None) -> DataFrame:
+    """One row per reference block of each mapped row (or of rows where
+    ``use`` holds).
+
+    Rows are selected inside the generator (``explode_outer`` of a
+    conditional array, then a filter on the generated column) rather than by
+    a filter on the input, so the optimizer cannot push the selection below
+    the fragment shuffle: every branch reads the same exchange.
+    """
+    keep = F.col("mapped") if use is None else use
+    blocks = F.when(keep, aligned_blocks(F.col("pos"), F.col("cigar"), with_deletions))
+    return rows.select(
         "sample", "qname", *extra, "mate", "flag", F.col("rname").alias("contig"),
-        F.explode(aligned_blocks(F.col("pos"), F.col("cigar"), with_deletions)).alias("b"),
-    ).select("sample", "qname", *extra, "mate", "flag", "contig",
-             F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
-
+        F.explode_outer(blocks).alias("b"),
+    ).filter(F.col("b").isNotNull()).select(
+        "sample", "qname", *extra, "mate", "flag", "contig",
+        F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
 
-def _fragment_state(rows: DataFrame, locus_col=None) -> DataFrame:
-    keys = ["sample", "qname"] + ([locus_col] if locus_col else [])
-    return rows.groupBy(*keys).agg(
-        F.max(F.col("mapped").cast("int")).cast("boolean").alias("any_mapped"),
-        F.coalesce(F.max(F.when(F.col("mapped"), F.col("nh"))), F.lit(1)).alias("frag_nh"),
-    )
 
+def _fragment_genes(rows: DataFrame, exons: DataFrame, locus_col=None) -> DataFrame:
+    """Per fragment (and locus): mapping state and the genes hit, with the
+    number of mates hitting each.
 
-def _gene_hits(rows: DataFrame, exons: DataFrame, locus_col=None) -> DataFrame:
-    """Per fragment (and locus), each gene hit with the number of mates that hit it."""
-    regions = gene_regions(exons, stranded=False)
-    blocks = mate_blocks(rows, with_deletions=True, extra=(locus_col,) if locus_col else ())
+    Every row goes through one pipeline - its blocks (none for rows that do
+    not count) left-outer-joined with the genes' merged exons - and is folded
+    with duplicate-insensitive aggregates, so both folds run on the single
+    ``(sample, qname)`` partitioning of the rows.
+    """
     keys = ["sample", "qname"] + ([locus_col] if locus_col else [])
-    hits = overlap_join(blocks, regions, ["contig"], ("b_start", "b_end"), ("g_start", "g_end"))
+    regions = gene_regions(exons, stranded=False)
+    use = F.col("mapped")
+    blocks = rows.select(
+        *keys, "mate", "nh", "mapped", F.col("rname").alias("contig"),
+        F.explode_outer(F.when(use, aligned_blocks(F.col("pos"), F.col("cigar"), True))).alias("b"),
+    ).select(*keys, "mate", "nh", "mapped", "contig",
+             F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
+    hits = overlap_join(blocks, regions, ["contig"], ("b_start", "b_end"), ("g_start", "g_end"), how="left")
     per_gene = hits.groupBy(*keys, "gene").agg(
-        (F.min("mate") != F.max("mate")).alias("both")
+        F.max(F.col("mapped").cast("int")).alias("m"),
+        F.max(F.when(F.col("mapped"), F.col("nh"))).alias("nh"),
+        (F.min("mate") != F.max("mate")).alias("both"),
     )
+    known = F.col("gene").isNotNull()
     return per_gene.groupBy(*keys).agg(
+        F.max("m").cast("boolean").alias("any_mapped"),
+        F.coalesce(F.max("nh"), F.lit(1)).alias("frag_nh"),
         F.count("gene").alias("n_genes"),
-        F.sum(F.col("both").cast("int")).alias("n_both"),
+        F.count_if(known & F.col("both")).alias("n_both"),
         F.max("gene").alias("any_gene"),
-        F.max(F.when(F.col("both"), F.col("gene"))).alias("both_gene"),
+        F.max(F.when(known & F.col("both"), F.col("gene"))).alias("both_gene"),
     )
 
 
+def _one_gene(n_genes, n_both):
+    return F.when(n_genes == 1, F.col("any_gene")).when((n_genes > 1) & (n_both == 1), F.col("both_gene"))
+
+
 def assign_fragments(alignments: DataFrame, exons: DataFrame, by_chunk: bool = False) -> DataFrame:
     """Fragment status and gene under the one-gene rule.
 
@@ -101,18 +125,14 @@ def assign_fragments(alignments: DataFrame, exons: DataFrame, by_chunk: bool = F
     ``unassigned_unmapped``, ``unassigned_multimapping``,
     ``unassigned_nofeatures`` or ``unassigned_ambiguity`` (first that applies).
     Every distinct ``(sample, qname)`` of the alignments is one fragment; with
-    ``by_chunk`` the chunk takes the place of the sample.
+    ``by_chunk`` the chunk takes the place of the sample.  Only primary rows
+    count as mapped.
     """
-    all_rows = fragment_rows(alignments, keep_secondary=True, by_chunk=by_chunk)
-    primary = all_rows.filter(F.col("flag").bitwiseAND(PRIMARY_EXCLUDE) == 0)
-    state = _fragment_state(
-        all_rows.withColumn("mapped", F.col("mapped") & (F.col("flag").bitwiseAND(PRIMARY_EXCLUDE) == 0))
-    )
-    hits = _gene_hits(primary, exons)
-    joined = state.join(hits, ["sample", "qname"], "left")
-    n_genes = F.coalesce(F.col("n_genes"), F.lit(0))
-    n_both = F.coalesce(F.col("n_both"), F.lit(0))
-    gene = F.when(n_genes == 1, F.col("any_gene")).when((n_genes > 1) & (n_both == 1), F.col("both_gene"))
+    rows = fragment_rows(alignments, keep_secondary=True, by_chunk=by_chunk).withColumn(
+        "mapped", F.col("mapped") & (F.col("flag").bitwiseAND(PRIMARY_EXCLUDE) == 0))
+    frag = _fragment_genes(rows, exons)
+    n_genes, n_both = F.col("n_genes"), F.col("n_both")
+    gene = _one_gene(n_genes, n_both)
     status = (
         F.when(~F.col("any_mapped"), "unassigned_unmapped")
         .when(F.col("frag_nh") > 1, "unassigned_multimapping")
@@ -120,8 +140,8 @@ def assign_fragments(alignments: DataFrame, exons: DataFrame, by_chunk: bool = F
         .when(gene.isNull(), "unassigned_ambiguity")
         .otherwise("assigned")
     )
-    return joined.select("sample", "qname", status.alias("status"),
-                         F.when(status == "assigned", gene).alias("gene"))
+    return frag.select("sample", "qname", status.alias("status"),
+                       F.when(status == "assigned", gene).alias("gene"))
 
 
 def count_assigned(assigned: DataFrame) -> DataFrame:
@@ -171,9 +191,8 @@ def count_fractional(alignments: DataFrame, exons: DataFrame) -> DataFrame:
         .when(hi.isNotNull(), F.concat(F.lit("HI"), hi.cast("string")))
         .otherwise(F.concat(F.lit("R"), row_key)),
     )
-    hits = _gene_hits(rows, exons, locus_col="locus")
-    gene = F.when(F.col("n_genes") == 1, F.col("any_gene")).when(
-        (F.col("n_genes") > 1) & (F.col("n_both") == 1), F.col("both_gene"))
+    hits = _fragment_genes(rows, exons, locus_col="locus")
+    gene = _one_gene(F.col("n_genes"), F.col("n_both"))
     per_locus = hits.select("sample", "qname", "locus", gene.alias("gene")).filter(F.col("gene").isNotNull())
     weighted = per_locus.join(nh, ["sample", "qname"]).withColumn(
         "w", F.lit(1.0) / F.greatest(F.col("frag_nh"), F.lit(1)).cast("double")
@@ -185,6 +204,9 @@ def count_fractional(alignments: DataFrame, exons: DataFrame) -> DataFrame:
 
 MODES = ("union", "intersection-strict", "intersection-nonempty")
 
+# Name of the all-genes region set; a control character no gene name has.
+ANY_GENE = "\u0001any"
+
 
 def _read_strand(flag_col):
     rev = flag_set(flag_col, 16)
@@ -208,40 +230,47 @@ def overlap_mode_fragments(alignments: DataFrame, exons: DataFrame, strand: str
     intersection when it covers every base that some gene covers.
     """
     rows = fragment_rows(alignments, keep_secondary=False, by_chunk=by_chunk)
-    rows = rows.withColumn("rstrand", _read_strand(F.col("flag")))
-    aligned = cigar_length(F.col("cigar"), "M=X")
-    state = rows.groupBy("sample", "qname").agg(
-        F.max(F.col("mapped").cast("int")).cast("boolean").alias("any_mapped"),
-        F.coalesce(F.max(F.when(F.col("mapped"), F.col("nh"))), F.lit(1)).alias("frag_nh"),
-        F.coalesce(F.min(F.when(F.col("mapped"), F.col("mapq"))), F.lit(255)).alias("min_mapq"),
-        F.coalesce(F.sum(F.when(F.col("mapped"), aligned)), F.lit(0)).alias("aligned_bases"),
-    )
     stranded = strand != "none"
-    blocks = rows.filter("mapped").select(
-        "sample", "qname", "mate", F.col("rname").alias("contig"), "rstrand",
-        F.explode(aligned_blocks(F.col("pos"), F.col("cigar"), with_deletions=False)).alias("b"),
-    ).select("sample", "qname", "contig",
-             (F.col("rstrand") if strand != "reverse" else
-              F.when(F.col("rstrand") == "+", "-").otherwise("+")).alias("strand"),
-             F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
+    rstrand = _read_strand(F.col("flag"))
+    if strand == "reverse":
+        rstrand = F.when(rstrand == "+", "-").otherwise("+")
+    row_key = F.xxhash64("flag", "rname", "pos", "cigar", "mapq", "tags")
+    aligned = F.when(F.col("mapped"), cigar_length(F.col("cigar"), "M=X")).otherwise(0)
     keys = ["contig", "strand"] if stranded else ["contig"]
-    per_gene = gene_regions(exons, stranded=stranded)
+    blocks = rows.select(
+        "sample", "qname", "mapped", "nh", "mapq", F.col("rname").alias("contig"), rstrand.alias("strand"),
+        F.struct(row_key.alias("k"), aligned.alias("n")).alias("row"),
+        F.explode_outer(F.when(F.col("mapped"), aligned_blocks(F.col("pos"), F.col("cigar"), with_deletions=False)))
+        .alias("b"),
+    ).select("sample", "qname", "mapped", "nh", "mapq", *keys, "row",
+             F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
+    per_gene_regions = gene_regions(exons, stranded=stranded)
+    # The union of all genes' exons, under a name no gene has, gives the bases
+    # covered by some gene.
     any_gene = merge_intervals(
         exons.select(*keys, F.col("start_pos").alias("start"), F.col("end_pos").alias("end")), keys
-    ).select(F.lit(None).cast("string").alias("gene"), *keys,
-             F.col("start").alias("g_start"), F.col("end").alias("g_end"))
-    regions = per_gene.select("gene", *keys, "g_start", "g_end").unionByName(any_gene)
-    if not stranded:
-        blocks = blocks.drop("strand")
-    hits = overlap_join(blocks, regions, keys, ("b_start", "b_end"), ("g_start", "g_end"))
-    covered = hits.groupBy("sample", "qname", "gene").agg(F.sum("overlap").alias("cov"))
-    per_frag = covered.groupBy("sample", "qname").agg(
-        F.coalesce(F.sum(F.when(F.col("gene").isNull(), F.col("cov"))), F.lit(0)).alias("nonempty_bases"),
-        F.collect_list(F.when(F.col("gene").isNotNull(), F.struct("gene", "cov"))).alias("genes"),
+    ).select(F.lit(ANY_GENE).alias("gene"), *keys, F.col("start").alias("g_start"), F.col("end").alias("g_end"))
+    regions = per_gene_regions.select("gene", *keys, "g_start", "g_end").unionByName(any_gene)
+    hits = overlap_join(blocks, regions, keys, ("b_start", "b_end"), ("g_start", "g_end"), how="left")
+    per_gene = hits.groupBy("sample", "qname", "gene").agg(
+        F.max(F.col("mapped").cast("int")).alias("m"),
+        F.max(F.when(F.col("mapped"), F.col("nh"))).alias("nh"),
+        F.min(F.when(F.col("mapped"), F.col("mapq"))).alias("mq"),
+        F.collect_set(F.when(F.col("mapped"), F.col("row"))).alias("rows"),
+        F.sum("overlap").alias("cov"),
+    )
+    real = F.col("gene").isNotNull() & (F.col("gene") != ANY_GENE)
+    j = per_gene.groupBy("sample", "qname").agg(
+        F.max("m").cast("boolean").alias("any_mapped"),
+        F.coalesce(F.max("nh"), F.lit(1)).alias("frag_nh"),
+        F.coalesce(F.min("mq"), F.lit(255)).alias("min_mapq"),
+        F.aggregate(F.array_distinct(F.flatten(F.collect_list("rows"))), F.lit(0).cast("bigint"),
+                    lambda acc, r: acc + r["n"]).alias("aligned_bases"),
+        F.coalesce(F.sum(F.when(F.col("gene") == ANY_GENE, F.col("cov"))), F.lit(0)).alias("nonempty_bases"),
+        F.collect_list(F.when(real, F.struct("gene", F.col("cov").cast("bigint").alias("cov")))).alias("genes"),
     )
-    j = state.join(per_frag, ["sample", "qname"], "left")
-    genes = F.coalesce(F.col("genes"), F.array().cast("array<struct<gene:string,cov:bigint>>"))
-    ne = F.coalesce(F.col("nonempty_bases"), F.lit(0))
+    genes = F.col("genes")
+    ne = F.col("nonempty_bases")
     union_set = F.filter(genes, lambda g: g["cov"] > 0)
     strict_set = F.filter(genes, lambda g: g["cov"] == F.col("aligned_bases"))
     nonempty_set = F.filter(genes, lambda g: (g["cov"] == ne) & (ne > 0))

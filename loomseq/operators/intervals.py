@@ -20,25 +20,29 @@ BIN_WIDTH = 4096
 
 
 def with_bins(df: DataFrame, start: str, end: str, bin_col: str = "bin",
-              width: int = BIN_WIDTH) -> DataFrame:
-    """One row per genome bin that the interval ``[start, end]`` touches."""
-    return df.withColumn(
-        bin_col,
-        F.explode(F.sequence(F.floor(F.col(start) / width), F.floor(F.col(end) / width))),
-    )
+              width: int = BIN_WIDTH, keep_empty: bool = False) -> DataFrame:
+    """One row per genome bin that the interval ``[start, end]`` touches
+    (one row with a null bin for a null interval when ``keep_empty``)."""
+    gen = F.explode_outer if keep_empty else F.explode
+    return df.withColumn(bin_col, gen(F.sequence(F.floor(F.col(start) / width), F.floor(F.col(end) / width))))
 
 
 def overlap_join(left: DataFrame, right: DataFrame, keys: list[str],
                  left_span: tuple[str, str], right_span: tuple[str, str],
-                 width: int = BIN_WIDTH, broadcast_right: bool = True) -> DataFrame:
+                 width: int = BIN_WIDTH, broadcast_right: bool = True, how: str = "inner") -> DataFrame:
     """Pairs of ``left`` and ``right`` rows on equal ``keys`` sharing a base.
 
     Adds ``overlap`` (bases shared).  Column names other than ``keys`` must be
-    distinct between the two sides.
+    distinct between the two sides.  With ``how="left"`` left rows without a
+    partner (including rows with a null interval) are kept with nulls on the
+    right; such a row can appear once per bin it touches, so callers fold the
+    result with duplicate-insensitive aggregates.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     ls, le = left_span
     rs, re_ = right_span
-    lb = with_bins(left, ls, le, "__lbin", width).alias("__l")
+    lb = with_bins(left, ls, le, "__lbin", width, keep_empty=how == "left").alias("__l")
     rb = with_bins(right, rs, re_, "__rbin", width)
     if broadcast_right:
         rb = broadcast_if_small(rb)
@@ -56,7 +60,7 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: list[str],
         rc(rs) <= lc(le),
         F.floor(F.greatest(lc(ls), rc(rs)) / width) == lc("__lbin"),
     ]
-    joined = lb.join(rb, F.expr("true") if not cond else _and(cond), "inner")
+    joined = lb.join(rb, _and(cond), how)
     out_cols = [lc(k).alias(k) for k in keys] + [lc(c).alias(c) for c in left.columns if c not in keys] + [
         rc(c).alias(c) for c in right.columns if c not in keys
     ]
