@@ -22,13 +22,22 @@ BROADCAST_ROW_LIMIT = 2_000_000
 ORDINAL_BLOCK = 1 << 16
 
 
+_MEASURED: dict[tuple[str, int], int] = {}
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its row count is at most ``limit``, else ``df``.
 
     The count is taken on the (reference-sized) input, so the decision is made
-    on a measured size, never an assumption.
+    on a measured size, never an assumption.  Counts are remembered per
+    application and plan, so a job that joins the same annotation several
+    times measures it once.
     """
-    n = df.count()
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    n = _MEASURED.get(key)
+    if n is None:
+        n = df.count()
+        _MEASURED[key] = n
     return F.broadcast(df) if n <= limit else df
 
 
