@@ -41,6 +41,16 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= limit else df
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread rows that are about to expand or feed CPU-heavy kernels
+    (tiles into k-mers, reads into seeds, reads into adapter alignment).  The
+    partition count is explicit, because adaptive coalescing sizes partitions
+    by their input, not by the work that follows."""
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
 def running_sum(df: DataFrame, keys: list[str], order: str, value: str,
                 out: str = "cum_before", block: int = ORDINAL_BLOCK) -> DataFrame:
     """Add ``out`` = sum of ``value`` over earlier rows of the same ``keys``

@@ -165,3 +165,16 @@ def test_fragments_and_manifest(spark, sf001):
 def test_survival_counts_add_up(spark, sf001):
     for r in reads.trim_survival_report(spark, sf001).collect():
         assert r.both + r.r1_only + r.r2_only + r.none == r.fragments
+
+
+def test_one_cut_default_trims_equal_sequential_trims(spark, sf001, records):
+    recs = table(spark, sf001, "fastq_records").dropDuplicates(["file_name", "record_no"]).filter(trim.well_formed())
+    base = recs.select("file_name", "record_no", "seq", "qual")
+    one = {(r.file_name, r.record_no): (r.seq, r.qual) for r in trim.default_quality_trims(base).collect()}
+    for r in records.itertuples(index=False):
+        if r.qual is None or len(r.qual) != len(r.seq):
+            continue
+        s, ql = lead_py(r.seq, r.qual)
+        s, ql = trail_py(s, ql)
+        s, ql = window_py(s, ql)
+        assert one[(r.file_name, r.record_no)] == (s, ql)
