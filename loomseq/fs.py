@@ -48,6 +48,16 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
         out.close()
 
 
+def write_bytes(spark: SparkSession, uri: str, data: bytes) -> None:
+    """Write a small binary file in one piece, replacing an older copy."""
+    fs, path = _fs_and_path(spark, uri)
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def list_names(spark: SparkSession, uri: str) -> list[str]:
     fs, path = _fs_and_path(spark, uri)
     if not fs.exists(path):

@@ -15,30 +15,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Reference tables with at most this many rows are broadcast to every task.
+# Reference tables with at most this many rows and bytes are broadcast to
+# every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 # Rows per ordinal block in the two-level prefix computations.
 ORDINAL_BLOCK = 1 << 16
 
 
-_MEASURED: dict[tuple[str, int], int] = {}
+_MEASURED: dict[tuple[str, int], tuple[int, int]] = {}
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its row count is at most ``limit``, else ``df``.
-
-    The count is taken on the (reference-sized) input, so the decision is made
-    on a measured size, never an assumption.  Counts are remembered per
-    application and plan, so a job that joins the same annotation several
-    times measures it once.
-    """
+def measure(df: DataFrame) -> tuple[int, int]:
+    """Rows and approximate bytes (string lengths plus 8 bytes per other
+    value) of a reference-sized table, in one aggregation."""
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    n = _MEASURED.get(key)
-    if n is None:
-        n = df.count()
-        _MEASURED[key] = n
-    return F.broadcast(df) if n <= limit else df
+    if key not in _MEASURED:
+        widths = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.typeName() == "string"
+                  else F.lit(8) for f in df.schema.fields]
+        row_bytes = widths[0]
+        for w in widths[1:]:
+            row_bytes = row_bytes + w
+        r = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("b")).first()
+        _MEASURED[key] = (int(r["n"]), int(r["b"]))
+    return _MEASURED[key]
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                       byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its measured rows and bytes are within the
+    limits, else ``df`` (the join then shuffles and AQE handles skew).
+
+    The measurement runs on the (reference-sized) input, so the decision rests
+    on a measured size, never an assumption.  It is remembered per application
+    and plan, so a job joining the same annotation several times measures it
+    once.
+    """
+    n, b = measure(df)
+    return F.broadcast(df) if n <= limit and b <= byte_limit else df
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -9,8 +9,9 @@
   metrics) by a user's own aligner or counter, with pass-through arguments.
 
 Each chunk is one group of ``applyInPandas``, bounded by the chunk size.  The
-program runs in a working folder private to the task attempt, created and
-removed by the task itself, so a retried attempt starts clean.
+program runs in a working folder private to the task attempt, inside the
+executor's own Spark work directory, created and removed by the task itself,
+so a retried attempt starts clean.
 """
 
 from __future__ import annotations
@@ -61,6 +62,15 @@ def _support_paths(files: Sequence[str]) -> list[str]:
     return [SparkFiles.get(os.path.basename(f)) for f in files]
 
 
+def _task_folder() -> str:
+    """A new folder for this task attempt in the executor's work directory."""
+    from pyspark import SparkFiles, TaskContext
+
+    ctx = TaskContext.get()
+    tag = f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "driver"
+    return tempfile.mkdtemp(prefix=f"chunk-{tag}-", dir=SparkFiles.getRootDirectory())
+
+
 def _run(command, args: list[str], workdir: str) -> None:
     if callable(command):
         command(*args)
@@ -83,7 +93,7 @@ def transform_chunks(fragments: DataFrame, command: Sequence[str] | Callable, fi
         pdf = pdf.sort_values("ordinal")
         sample, chunk = pdf["sample"].iloc[0], pdf["chunk"].iloc[0]
         paired = bool(pdf["paired"].iloc[0])
-        work = tempfile.mkdtemp(prefix="chunk-")
+        work = _task_folder()
         try:
             p1, p2 = os.path.join(work, "r1.fastq"), os.path.join(work, "r2.fastq")
             _write_fastq([r for r in pdf["r1"]], p1)
@@ -127,7 +137,7 @@ def map_chunks(fragments: DataFrame, tool: Callable, schema: str, extra_args: Se
         pdf = pdf.sort_values("ordinal")
         sample, chunk = pdf["sample"].iloc[0], pdf["chunk"].iloc[0]
         paired = bool(pdf["paired"].iloc[0])
-        work = tempfile.mkdtemp(prefix="chunk-")
+        work = _task_folder()
         try:
             paths = [os.path.join(work, "r1.fastq")]
             _write_fastq([r for r in pdf["r1"]], paths[0])

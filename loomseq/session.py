@@ -83,8 +83,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs with Python functions on executors (Pandas UDFs, grouped maps, the
     FASTQ data source) call this; it zips the installed package once per
-    application and registers it with ``addPyFile``, as ``--py-files`` would.
-    Nothing happens when workers can already import it.
+    application into the shared folder and registers it with ``addPyFile``,
+    as ``--py-files`` would.
     """
     import io
     import zipfile
@@ -101,8 +101,9 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    fd, path = tempfile.mkstemp(prefix="loomseq-", suffix=".zip")
-    with os.fdopen(fd, "wb") as fh:
-        fh.write(buf.getvalue())
-    sc.addPyFile(path)
+    from loomseq import fs
+
+    target = f"{shared_root(spark).rstrip('/')}/_code/loomseq-{app}.zip"
+    fs.write_bytes(spark, target, buf.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(app)
