@@ -128,3 +128,72 @@ def overlap_modes(alignments: pd.DataFrame, ex: pd.DataFrame, min_mapq: int = 10
             if len(gs) == 1:
                 res[(mode, sample, next(iter(gs)))] += 1
     return dict(res)
+
+
+def fractional(alignments: pd.DataFrame, ex: pd.DataFrame) -> dict:
+    """``(sample, gene) -> count`` with each locus of a multi-mapper adding 1/NH."""
+    idx = _by_contig(ex)
+    al = alignments.drop_duplicates().copy()
+    al = al[(al["flag"] & 2048) == 0]
+    al["sample"] = al["chunk"].map(sample_of)
+    res = defaultdict(float)
+    for (sample, _q), grp in al.groupby(["sample", "qname"]):
+        mapped = grp[((grp["flag"] & 4) == 0) & (grp["cigar"] != "*") & (grp["rname"] != "*")]
+        prim = mapped[(mapped["flag"] & 256) == 0]
+        if not prim.empty:
+            nh = max(nh_of(t) for t in prim["tags"])
+        elif not mapped.empty:
+            nh = max(nh_of(t) for t in mapped["tags"])
+        else:
+            nh = 1
+        loci = defaultdict(list)
+        for r in mapped.itertuples(index=False):
+            if nh <= 1:
+                if r.flag & 256:
+                    continue
+                key = "U"
+            else:
+                m = re.search(r"(?:^|\t)HI:i:(-?\d+)", r.tags or "")
+                key = "HI" + m.group(1) if m else ("R", r.flag, r.rname, r.pos, r.cigar, r.tags)
+            loci[key].append(r)
+        for rows in loci.values():
+            mates = defaultdict(set)
+            for r in rows:
+                mate = 2 if r.flag & 128 else 1
+                for bs, be in blocks(r.pos, r.cigar):
+                    for es, ee, g, _s in idx.get(r.rname, []):
+                        if bs <= ee and es <= be:
+                            mates[g].add(mate)
+            gene = None
+            if len(mates) == 1:
+                gene = next(iter(mates))
+            else:
+                both = [g for g, m in mates.items() if len(m) == 2]
+                if len(both) == 1:
+                    gene = both[0]
+            if gene is not None:
+                res[(sample, gene)] += 1.0 / max(nh, 1)
+    return {k: v for k, v in res.items() if v > 0}
+
+
+def mapping(alignments: pd.DataFrame) -> dict:
+    """``(sample, metric) -> value`` of the aligner mapping metrics."""
+    al = alignments.drop_duplicates().copy()
+    al["sample"] = al["chunk"].map(sample_of)
+    out = defaultdict(int)
+    for (sample, _q), grp in al.groupby(["sample", "qname"]):
+        prim = grp[(grp["flag"] & 2304) == 0]
+        mapped = prim[(prim["flag"] & 4) == 0]
+        out[(sample, "QC_STAR_Number_of_input_reads")] += 1
+        out[(sample, "QC_STAR_Uniquely_mapped_reads_number")] += 0
+        out[(sample, "QC_STAR_Number_of_reads_mapped_to_multiple_loci")] += 0
+        out[(sample, "QC_STAR_Number_of_reads_mapped_to_too_many_loci")] += 0
+        if not mapped.empty:
+            nh = max(nh_of(t) for t in mapped["tags"])
+            if nh == 1:
+                out[(sample, "QC_STAR_Uniquely_mapped_reads_number")] += 1
+            else:
+                out[(sample, "QC_STAR_Number_of_reads_mapped_to_multiple_loci")] += 1
+        elif any(re.search(r"(?:^|\t)uT:A:3(?:\t|$)", t or "") for t in prim["tags"]):
+            out[(sample, "QC_STAR_Number_of_reads_mapped_to_too_many_loci")] += 1
+    return dict(out)

@@ -137,3 +137,18 @@ def test_matrix_csv_lines(spark, sf0001, tmp_path):
         parts = ln.split(",")
         assert [int(x) for x in parts[1:]] == [int(want.loc[parts[0], s]) for s in samples]
     assert isinstance(want, pd.DataFrame)
+
+
+def test_fractional_counts_match_brute_force(spark, dataset):
+    d, al, ex = dataset
+    want = brute.fractional(al, ex)
+    got = {(r.sample, r.gene): r["count"] for r in quantify.count_multimappers_fractional(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-9
+
+
+def test_mapping_qc_matches_brute_force(spark, dataset):
+    d, al, _ex = dataset
+    got = {(r.sample, r.metric): r.value for r in quantify.mapping_qc(spark, d).collect()}
+    assert got == brute.mapping(al)
