@@ -80,7 +80,7 @@ def mate_blocks(rows: DataFrame, with_deletions: bool = True, extra: tuple = (),
         F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
 
 
-def _fragment_genes(rows: DataFrame, exons: DataFrame, locus_col=None) -> DataFrame:
+def _fragment_genes(rows: DataFrame, exons: DataFrame, locus_col=None, strand: str = "none") -> DataFrame:
     """Per fragment (and locus): mapping state and the genes hit, with the
     number of mates hitting each.
 
@@ -90,14 +90,19 @@ def _fragment_genes(rows: DataFrame, exons: DataFrame, locus_col=None) -> DataFr
     ``(sample, qname)`` partitioning of the rows.
     """
     keys = ["sample", "qname"] + ([locus_col] if locus_col else [])
-    regions = gene_regions(exons, stranded=False)
+    stranded = strand != "none"
+    regions = gene_regions(exons, stranded=stranded)
     use = F.col("mapped")
+    rstrand = _read_strand(F.col("flag"))
+    if strand == "reverse":
+        rstrand = F.when(rstrand == "+", "-").otherwise("+")
+    join_keys = ["contig", "strand"] if stranded else ["contig"]
     blocks = rows.select(
-        *keys, "mate", "nh", "mapped", F.col("rname").alias("contig"),
+        *keys, "mate", "nh", "mapped", F.col("rname").alias("contig"), rstrand.alias("strand"),
         F.explode_outer(F.when(use, aligned_blocks(F.col("pos"), F.col("cigar"), True))).alias("b"),
-    ).select(*keys, "mate", "nh", "mapped", "contig",
+    ).select(*keys, "mate", "nh", "mapped", *join_keys,
              F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
-    hits = overlap_join(blocks, regions, ["contig"], ("b_start", "b_end"), ("g_start", "g_end"), how="left")
+    hits = overlap_join(blocks, regions, join_keys, ("b_start", "b_end"), ("g_start", "g_end"), how="left")
     per_gene = hits.groupBy(*keys, "gene").agg(
         F.max(F.col("mapped").cast("int")).alias("m"),
         F.max(F.when(F.col("mapped"), F.col("nh"))).alias("nh"),
@@ -118,7 +123,8 @@ def _one_gene(n_genes, n_both):
     return F.when(n_genes == 1, F.col("any_gene")).when((n_genes > 1) & (n_both == 1), F.col("both_gene"))
 
 
-def assign_fragments(alignments: DataFrame, exons: DataFrame, by_chunk: bool = False) -> DataFrame:
+def assign_fragments(alignments: DataFrame, exons: DataFrame, by_chunk: bool = False,
+                     strand: str = "none") -> DataFrame:
     """Fragment status and gene under the one-gene rule.
 
     Returns ``sample, qname, status, gene`` with status one of ``assigned``,
@@ -126,11 +132,14 @@ def assign_fragments(alignments: DataFrame, exons: DataFrame, by_chunk: bool = F
     ``unassigned_nofeatures`` or ``unassigned_ambiguity`` (first that applies).
     Every distinct ``(sample, qname)`` of the alignments is one fragment; with
     ``by_chunk`` the chunk takes the place of the sample.  Only primary rows
-    count as mapped.
+    count as mapped.  ``strand`` is ``none``, ``forward`` (a mate hits genes on
+    the fragment's strand: mate 1's, mate 2 reversed) or ``reverse``.
     """
+    if strand not in ("none", "forward", "reverse"):
+        raise ValueError(f"unknown strandedness {strand!r}")
     rows = fragment_rows(alignments, keep_secondary=True, by_chunk=by_chunk).withColumn(
         "mapped", F.col("mapped") & (F.col("flag").bitwiseAND(PRIMARY_EXCLUDE) == 0))
-    frag = _fragment_genes(rows, exons)
+    frag = _fragment_genes(rows, exons, strand=strand)
     n_genes, n_both = F.col("n_genes"), F.col("n_both")
     gene = _one_gene(n_genes, n_both)
     status = (

@@ -126,6 +126,15 @@ def count_reads_per_gene(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.count_reads_per_gene(_alignments(spark, data_dir), _exons(spark, data_dir))
 
 
+def count_reads_per_gene_stranded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-gene counts for forward- and reverse-stranded libraries:
+    ``strandedness, sample, gene, count``."""
+    al, ex = _alignments(spark, data_dir), _exons(spark, data_dir)
+    parts = [counting.count_assigned(counting.assign_fragments(al, ex, strand=s)).select(
+        F.lit(s).alias("strandedness"), "sample", "gene", "count") for s in ("forward", "reverse")]
+    return parts[0].unionByName(parts[1])
+
+
 def assignment_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fragment statuses per sample."""
     return qc.assignment_qc(counting.assign_fragments(_alignments(spark, data_dir), _exons(spark, data_dir)))

@@ -59,7 +59,7 @@ def _by_contig(ex: pd.DataFrame):
     return d
 
 
-def assign(alignments: pd.DataFrame, ex: pd.DataFrame) -> dict:
+def assign(alignments: pd.DataFrame, ex: pd.DataFrame, strand: str = "none") -> dict:
     """``(sample, qname) -> (status, gene)`` under the one-gene rule."""
     idx = _by_contig(ex)
     al = alignments.drop_duplicates().copy()
@@ -77,9 +77,12 @@ def assign(alignments: pd.DataFrame, ex: pd.DataFrame) -> dict:
         mates = defaultdict(set)
         for r in mapped.itertuples(index=False):
             mate = 2 if r.flag & 128 else 1
+            read_strand = "-" if bool(r.flag & 16) != bool(r.flag & 128) else "+"
+            if strand == "reverse":
+                read_strand = "+" if read_strand == "-" else "-"
             for bs, be in blocks(r.pos, r.cigar):
-                for es, ee, g, _s in idx.get(r.rname, []):
-                    if bs <= ee and es <= be:
+                for es, ee, g, gs in idx.get(r.rname, []):
+                    if bs <= ee and es <= be and (strand == "none" or gs == read_strand):
                         mates[g].add(mate)
         if not mates:
             out[key] = ("unassigned_nofeatures", None)

@@ -152,3 +152,13 @@ def test_mapping_qc_matches_brute_force(spark, dataset):
     d, al, _ex = dataset
     got = {(r.sample, r.metric): r.value for r in quantify.mapping_qc(spark, d).collect()}
     assert got == brute.mapping(al)
+
+
+def test_stranded_counts_match_brute_force(spark, dataset):
+    d, al, ex = dataset
+    got = {}
+    for r in quantify.count_reads_per_gene_stranded(spark, d).collect():
+        got[(r.strandedness, r.sample, r.gene)] = r["count"]
+    for s in ("forward", "reverse"):
+        want = brute.counts(brute.assign(al, ex, strand=s))
+        assert {(k[1], k[2]): v for k, v in got.items() if k[0] == s} == want
