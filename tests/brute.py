@@ -200,3 +200,86 @@ def mapping(alignments: pd.DataFrame) -> dict:
         elif any(re.search(r"(?:^|\t)uT:A:3(?:\t|$)", t or "") for t in prim["tags"]):
             out[(sample, "QC_STAR_Number_of_reads_mapped_to_too_many_loci")] += 1
     return dict(out)
+
+
+def transcripts_py(refflat: pd.DataFrame) -> list[dict]:
+    out = []
+    for r in refflat.drop_duplicates().itertuples(index=False):
+        starts = [int(x) + 1 for x in r.exon_starts.split(",") if x]
+        ends = [int(x) for x in r.exon_ends.split(",") if x]
+        out.append({"contig": r.chrom, "tx_start": r.tx_start + 1, "tx_end": r.tx_end,
+                    "cds_start": r.cds_start + 1, "cds_end": r.cds_end, "coding": r.cds_start < r.cds_end,
+                    "exons": list(zip(starts, ends))})
+    return out
+
+
+def base_regions(alignments: pd.DataFrame, refflat: pd.DataFrame) -> dict:
+    """``(sample, metric) -> value`` classifying every aligned base."""
+    coding, exonic, span = defaultdict(set), defaultdict(set), defaultdict(set)
+    for t in transcripts_py(refflat):
+        c = t["contig"]
+        span[c].update(range(t["tx_start"], t["tx_end"] + 1))
+        for s, e in t["exons"]:
+            exonic[c].update(range(s, e + 1))
+            if t["coding"]:
+                coding[c].update(range(max(s, t["cds_start"]), min(e, t["cds_end"]) + 1))
+    al = alignments.drop_duplicates().copy()
+    al["sample"] = al["chunk"].map(sample_of)
+    al = al[((al["flag"] & (4 | 256 | 2048)) == 0) & (al["cigar"] != "*")]
+    out = defaultdict(int)
+    for s in alignments["chunk"].map(sample_of).unique():
+        for m in ("pf_bases", "pf_aligned_bases", "coding_bases", "utr_bases", "intronic_bases",
+                  "intergenic_bases"):
+            out[(s, "QC_picard_" + m)] += 0
+    for r in al.itertuples(index=False):
+        ops = CIGAR.findall(r.cigar)
+        out[(r.sample, "QC_picard_pf_bases")] += sum(int(n) for n, o in ops if o in "MIS=X")
+        for bs, be in blocks(r.pos, r.cigar, "M=X"):
+            for p in range(bs, be + 1):
+                out[(r.sample, "QC_picard_pf_aligned_bases")] += 1
+                if p in coding[r.rname]:
+                    out[(r.sample, "QC_picard_coding_bases")] += 1
+                elif p in exonic[r.rname]:
+                    out[(r.sample, "QC_picard_utr_bases")] += 1
+                elif p in span[r.rname]:
+                    out[(r.sample, "QC_picard_intronic_bases")] += 1
+                else:
+                    out[(r.sample, "QC_picard_intergenic_bases")] += 1
+    return dict(out)
+
+
+MOTIFS = {("GT", "AG"): "GT/AG", ("CT", "AC"): "GT/AG", ("GC", "AG"): "GC/AG", ("CT", "GC"): "GC/AG",
+          ("AT", "AC"): "AT/AC", ("GT", "AT"): "AT/AC"}
+
+
+def splices(alignments: pd.DataFrame, genome: dict, refflat: pd.DataFrame) -> dict:
+    known = set()
+    for t in transcripts_py(refflat):
+        ex = t["exons"]
+        for (s1, e1), (s2, _e2) in zip(ex, ex[1:]):
+            known.add((t["contig"], e1 + 1, s2 - 1))
+    al = alignments.drop_duplicates().copy()
+    al["sample"] = al["chunk"].map(sample_of)
+    names = ["Total", "Annotated_(sjdb)", "GT/AG", "GC/AG", "AT/AC", "Non-canonical"]
+    out = defaultdict(int)
+    for s in al["sample"].unique():
+        for n in names:
+            out[(s, "QC_STAR_Number_of_splices:_" + n)] += 0
+    al = al[((al["flag"] & (4 | 256 | 2048)) == 0) & (al["cigar"] != "*")]
+    for r in al.itertuples(index=False):
+        if nh_of(r.tags) != 1:
+            continue
+        ref = r.pos
+        for n, op in CIGAR.findall(r.cigar):
+            n = int(n)
+            if op == "N":
+                st, en = ref, ref + n - 1
+                seq = genome.get(r.rname, "")
+                motif = MOTIFS.get((seq[st - 1:st + 1], seq[en - 2:en]), "Non-canonical")
+                out[(r.sample, "QC_STAR_Number_of_splices:_Total")] += 1
+                out[(r.sample, "QC_STAR_Number_of_splices:_" + motif)] += 1
+                if (r.rname, st, en) in known:
+                    out[(r.sample, "QC_STAR_Number_of_splices:_Annotated_(sjdb)")] += 1
+            if op in "M=XDN":
+                ref += n
+    return dict(out)

@@ -162,3 +162,19 @@ def test_stranded_counts_match_brute_force(spark, dataset):
     for s in ("forward", "reverse"):
         want = brute.counts(brute.assign(al, ex, strand=s))
         assert {(k[1], k[2]): v for k, v in got.items() if k[0] == s} == want
+
+
+def test_base_regions_match_per_base_classes(spark, dataset):
+    d, al, _ex = dataset
+    want = brute.base_regions(al, _pd(spark, d, "refflat"))
+    got = {(r.sample, r.metric): r.value for r in quantify.base_region_qc(spark, d).collect()}
+    assert got == want
+
+
+def test_splice_metrics_match_brute_force(spark, dataset):
+    d, al, _ex = dataset
+    tiles = table(spark, d, "genome_tiles").dropDuplicates(["contig", "start_pos"]).toPandas()
+    genome = {c: "".join(g.sort_values("start_pos")["seq"]).upper() for c, g in tiles.groupby("contig")}
+    want = brute.splices(al, genome, _pd(spark, d, "refflat"))
+    got = {(r.sample, r.metric): r.value for r in quantify.splice_junction_qc(spark, d).collect()}
+    assert got == want
