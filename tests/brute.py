@@ -283,3 +283,34 @@ def splices(alignments: pd.DataFrame, genome: dict, refflat: pd.DataFrame) -> di
             if op in "M=XDN":
                 ref += n
     return dict(out)
+
+
+def strand_metrics(alignments: pd.DataFrame, refflat: pd.DataFrame, specificity: str) -> dict:
+    spans = defaultdict(list)
+    for t in transcripts_py(refflat):
+        spans[t["contig"]].append((t["tx_start"], t["tx_end"], None))
+    strands = defaultdict(list)
+    for r in refflat.drop_duplicates().itertuples(index=False):
+        strands[r.chrom].append((r.tx_start + 1, r.tx_end, r.strand))
+    al = alignments.drop_duplicates().copy()
+    al["sample"] = al["chunk"].map(sample_of)
+    out = defaultdict(int)
+    for s in al["sample"].unique():
+        for m in ("correct_strand_reads", "incorrect_strand_reads", "ignored_reads"):
+            out[(s, "QC_picard_" + m)] += 0
+    if specificity == "NONE":
+        return dict(out)
+    al = al[((al["flag"] & (4 | 256 | 2048)) == 0) & (al["cigar"] != "*")]
+    for r in al.itertuples(index=False):
+        rs = "-" if bool(r.flag & 16) != bool(r.flag & 128) else "+"
+        seen = set()
+        for bs, be in blocks(r.pos, r.cigar, "M=X"):
+            for s, e, st in strands.get(r.rname, []):
+                if bs <= e and s <= be:
+                    seen.add(st)
+        if len(seen) != 1:
+            continue
+        ts = next(iter(seen))
+        ok = (ts == rs) if specificity == "FIRST_READ_TRANSCRIPTION_STRAND" else (ts != rs)
+        out[(r.sample, "QC_picard_correct_strand_reads" if ok else "QC_picard_incorrect_strand_reads")] += 1
+    return dict(out)

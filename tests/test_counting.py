@@ -178,3 +178,13 @@ def test_splice_metrics_match_brute_force(spark, dataset):
     want = brute.splices(al, genome, _pd(spark, d, "refflat"))
     got = {(r.sample, r.metric): r.value for r in quantify.splice_junction_qc(spark, d).collect()}
     assert got == want
+
+
+def test_strand_metrics_match_brute_force(spark, dataset):
+    d, al, _ex = dataset
+    rf = _pd(spark, d, "refflat")
+    got = {}
+    for r in quantify.strand_qc(spark, d).collect():
+        got.setdefault(r.specificity, {})[(r.sample, r.metric)] = r.value
+    for spec in qc.SPECIFICITIES:
+        assert got[spec] == brute.strand_metrics(al, rf, spec)
