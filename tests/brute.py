@@ -314,3 +314,33 @@ def strand_metrics(alignments: pd.DataFrame, refflat: pd.DataFrame, specificity:
         ok = (ts == rs) if specificity == "FIRST_READ_TRANSCRIPTION_STRAND" else (ts != rs)
         out[(r.sample, "QC_picard_correct_strand_reads" if ok else "QC_picard_incorrect_strand_reads")] += 1
     return dict(out)
+
+
+def junction_table(alignments: pd.DataFrame, genome: dict, refflat: pd.DataFrame) -> dict:
+    known = set()
+    for t in transcripts_py(refflat):
+        ex = t["exons"]
+        for (_s1, e1), (s2, _e2) in zip(ex, ex[1:]):
+            known.add((t["contig"], e1 + 1, s2 - 1))
+    al = alignments.drop_duplicates().copy()
+    al["sample"] = al["chunk"].map(sample_of)
+    al = al[((al["flag"] & (4 | 2048)) == 0) & (al["cigar"] != "*")]
+    out = {}
+    for r in al.itertuples(index=False):
+        ref = r.pos
+        for n, op in CIGAR.findall(r.cigar):
+            n = int(n)
+            if op == "N":
+                st, en = ref, ref + n - 1
+                seq = genome.get(r.rname, "")
+                motif = MOTIFS.get((seq[st - 1:st + 1], seq[en - 2:en]), "Non-canonical")
+                key = (r.sample, r.rname, st, en)
+                u, m = out.get(key, (motif, (r.rname, st, en) in known, 0, 0))[2:]
+                if nh_of(r.tags) == 1:
+                    u += 1
+                else:
+                    m += 1
+                out[key] = (motif, (r.rname, st, en) in known, u, m)
+            if op in "M=XDN":
+                ref += n
+    return out

@@ -188,3 +188,13 @@ def test_strand_metrics_match_brute_force(spark, dataset):
         got.setdefault(r.specificity, {})[(r.sample, r.metric)] = r.value
     for spec in qc.SPECIFICITIES:
         assert got[spec] == brute.strand_metrics(al, rf, spec)
+
+
+def test_junction_table_matches_brute_force(spark, dataset):
+    d, al, _ex = dataset
+    tiles = table(spark, d, "genome_tiles").dropDuplicates(["contig", "start_pos"]).toPandas()
+    genome = {c: "".join(g.sort_values("start_pos")["seq"]).upper() for c, g in tiles.groupby("contig")}
+    want = brute.junction_table(al, genome, _pd(spark, d, "refflat"))
+    got = {(r.sample, r.contig, r.intron_start, r.intron_end): (r.motif, r.annotated, r.unique_reads, r.multi_reads)
+           for r in quantify.splice_junction_table(spark, d).collect()}
+    assert got == want
