@@ -83,3 +83,29 @@ def test_quality_profile(spark, d):
     for k, v in acc.items():
         n, mean, mn = got[k]
         assert n == len(v) and mn == min(v) and abs(mean - sum(v) / len(v)) < 1e-9
+
+
+def test_per_sample_summaries(spark, d):
+    counts = [(r.sample, r.gene, r["count"]) for r in quantify.count_reads_per_gene(spark, d).collect()]
+    al = table(spark, d, "alignments").toPandas().drop_duplicates()
+    al["sample"] = al["chunk"].map(brute.sample_of)
+    frags = al.groupby("sample")["qname"].nunique().to_dict()
+    assigned = defaultdict(int)
+    for s, _g, c in counts:
+        assigned[s] += c
+    lib = {r.sample: (r.fragments, r.assigned) for r in quantify.library_size_per_sample(spark, d).collect()}
+    assert lib == {s: (n, assigned.get(s, 0)) for s, n in frags.items()}
+    det = {r.sample: (r.genes_1, r.genes_10) for r in quantify.genes_detected_per_sample(spark, d).collect()}
+    for s in frags:
+        mine = [c for ss, _g, c in counts if ss == s]
+        assert det[s] == (sum(c >= 1 for c in mine), sum(c >= 10 for c in mine))
+    top = defaultdict(list)
+    for r in quantify.top_expressed_genes_per_sample(spark, d).collect():
+        top[r.sample].append((r.rank, r.gene, r["count"], r.share))
+    for s in {c[0] for c in counts}:
+        ranked = sorted([(g, c) for ss, g, c in counts if ss == s], key=lambda x: (-x[1], x[0].encode()))[:10]
+        want = [(i + 1, g, c, c / assigned[s]) for i, (g, c) in enumerate(ranked)]
+        assert sorted(top[s]) == want
+    maps = {r.gene: (dict(r.counts), r.samples, r.total) for r in quantify.collect_counts_by_gene(spark, d).collect()}
+    for g, (m, n, total) in maps.items():
+        assert n == len(frags) and set(m) == set(frags) and total == sum(m.values())
