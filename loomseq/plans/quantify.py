@@ -322,3 +322,10 @@ CHUNK_MANIFEST_SQL = """
 SELECT chunk_name, row_number() OVER (ORDER BY chunk_name) AS rank
 FROM (SELECT DISTINCT chunk AS chunk_name FROM alignments)
 """
+
+SAMPLE_NAME_FROM_PATH_SQL = """
+WITH p AS (SELECT DISTINCT chunk AS path FROM alignments UNION SELECT DISTINCT file_name FROM tool_reports),
+b AS (SELECT path, split_part(split_part(path, '/', -1), '.', 1) AS stem FROM p)
+SELECT path, CASE WHEN strpos(stem, '_part') > 0 THEN regexp_extract(stem, '^(.*)_part', 1) ELSE stem END AS sample
+FROM b
+"""

@@ -261,3 +261,14 @@ SELECT line_no, accession,
   CASE WHEN length(digits) > 9 THEN 'error' ELSE 'ok' END AS status
 FROM d
 """
+
+CHUNK_FILE_NAME_SQL = """
+WITH f AS (SELECT DISTINCT file_name, regexp_replace(file_name, '\\.gz$', '') AS rest FROM fastq_records),
+n AS (SELECT CAST(unnest([0, 1, 2]) AS INTEGER) AS n)
+SELECT file_name, n,
+  CASE WHEN strpos(rest, '.') > 0
+       THEN regexp_extract(rest, '^(.*)\\.[^.]*$', 1) || '_part' || CAST(n AS VARCHAR) || '.'
+            || regexp_extract(rest, '\\.([^.]*)$', 1) || '.gz'
+       ELSE rest || '_part' || CAST(n AS VARCHAR) || '.gz' END AS chunk_name
+FROM f, n
+"""

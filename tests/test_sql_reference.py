@@ -13,6 +13,8 @@ CASES = [
     (quantify.decode_sam_flags, quantify.DECODE_SAM_FLAGS_SQL),
     (quantify.insert_size_histogram, quantify.INSERT_SIZE_HISTOGRAM_SQL),
     (quantify.chunk_manifest, quantify.CHUNK_MANIFEST_SQL),
+    (reads.chunk_file_name, reads.CHUNK_FILE_NAME_SQL),
+    (quantify.sample_name_from_path, quantify.SAMPLE_NAME_FROM_PATH_SQL),
 ]
 
 
@@ -29,7 +31,7 @@ def test_job_equals_reference_sql(spark, job, sql, name):
 
     d = data_dir(name)
     con = duckdb.connect()
-    for t in ("fastq_records", "alignments", "accession_lines"):
+    for t in ("fastq_records", "alignments", "accession_lines", "tool_reports"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
     res = con.execute(sql)
     cols = [c[0] for c in res.description]
