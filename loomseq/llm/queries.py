@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomseq.llm import minhash, mixing, secret_scan, sentencepiece_codec, sharding, url_filter, warc
+from loomseq.llm import minhash, mixing, quality, secret_scan, sentencepiece_codec, sharding, url_filter, vector_tree, warc
 from loomseq.session import fresh_folder, shared_root, ship_package
 from loomseq.tables import table
 
@@ -86,3 +86,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "warc")
     warc.write_warc(table(spark, data_dir, "pages"), folder)
     return warc.read_records(spark, folder).withColumnRenamed("id", "page_id")
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned without the held-out fifth of the ids."""
+    ship_package(spark)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality(docs, table(spark, data_dir, "labels").filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(docs, model).alias("score")).withColumn(
+        "predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    ship_package(spark)
+    shared_root(spark)
+    found = vector_tree.search(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.withColumnRenamed("id", "vec_id")

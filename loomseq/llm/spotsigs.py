@@ -1,16 +1,16 @@
 """Document fingerprints from chains of content words (SpotSigs).
 
-A spot is a common word, or a run of them; its signature is the chain of the
-next content words.  Running text is full of spots, while menus, tables and
-lists have few, so the fingerprint follows what a page says.  A fingerprint is
-the set of a text's signatures, as 32-bit hashes.
+A spot is a common word, a run of them, or the start of a sentence, line or
+table cell, so that texts without common words have spots too.  Its signature
+is the chain of the next content words.  A fingerprint is the set of a text's
+signatures, as 32-bit hashes.
 
 Sets are compared only if their lengths are near enough for the likeness that
 matters: lengths fall into classes, and a pair from distant classes has none.
 Otherwise the likeness is the Jaccard similarity.
 
-Defined results: an empty or null text has an empty fingerprint; a text without
-spots has one signature, of the whole text; equal fingerprints have likeness 1,
+Defined results: an empty or null text has an empty fingerprint; a text too
+short for a chain has one signature, of the whole text; equal fingerprints have likeness 1,
 empty ones included.
 """
 
@@ -38,9 +38,10 @@ def common_word_pattern(words: tuple[str, ...] | list[str]) -> str:
 
 def signatures(text: Column, common: tuple[str, ...] | list[str] = tuple(COMMON), chain: int = CHAIN) -> Column:
     """The ascending distinct signatures of ``text``, an array of integers."""
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    # Runs of common words become a bar, so a chain starts at every bar.
-    marked = F.regexp_replace(words, rf"(?: (?:{common_word_pattern(common)})(?= ))+ ", "|")
+    stops = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.!?|:;\n]*[.!?|:;\n][^\p{L}\p{N}]*", " . ")
+    words = F.concat(F.lit(" . "), F.regexp_replace(stops, r"[^\p{L}\p{N}.]+", " "), F.lit(" "))
+    # Runs of stops and common words become a bar, so a chain starts at every bar.
+    marked = F.regexp_replace(F.regexp_replace(words, " +", " "), rf"(?: (?:\.|{common_word_pattern(common)})(?= ))+ ", "|")
     chains = F.regexp_extract_all(marked, F.lit(r"\|(?=([^ |]++" + r"[ |][^ |]++" * (chain - 1) + r")[ |])"), F.lit(1))
     found = F.sort_array(F.array_distinct(F.transform(chains, lambda c: F.hash(F.translate(c, "|", " ")))))
     return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<int>")).otherwise(
