@@ -4,14 +4,15 @@ A text's set holds its distinct sequences of five words.  Of 128 minima per
 set, groups of four make the band keys that bring alike sets together; then
 only the low four bits of each minimum are kept, packed into eight numbers.
 Counting equal bits estimates the similarity of a candidate pair, corrected
-for chance matches.  Pairs near or above the threshold are confirmed on their
-full sets.
+for chance matches.
 
-Equal sets are one node from the start.  Of the others, each first meets only
-the smallest node of its bands, which joins nearly all near copies of a group
-without listing the group's pairs.  What then still shares a band across two
-components is compared pair by pair, so that no link between components is
-missed.
+Equal sets are one node from the start.  Each node first meets only the
+smallest node of its bands; estimates near or above the threshold join the two
+in a cluster.  What then still shares a band across two clusters is compared
+pair by pair, so that all candidate pairs lie within clusters, without a list
+of a group's pairs.  Links are confirmed on the full sets: clusters are cut
+into parts of bounded size, an index of a part's sequences counts what its
+sets have in common, and only links that join something are returned.
 
 Defined results: a text without words has an empty set and is linked with
 nothing; rows that repeat an id are the same document; a null id is never the
@@ -31,8 +32,10 @@ from loomseq.llm.words import mixed, shingles
 
 HASHES, BAND, BITS = 128, 4, 4
 PER_WORD = 64 // BITS
-#: An estimate's standard deviation is 0.04; pairs this far below the threshold are still confirmed.
+#: An estimate's standard deviation is 0.04; pairs this far below the threshold are still candidates.
 MARGIN = 0.2
+#: Sets of a cluster that are compared in one task.
+PART = 400
 
 _random = np.random.default_rng(128)
 FACTOR = _random.integers(0, 1 << 31, (HASHES, 1), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -89,67 +92,96 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differ / HASHES - chance) / (1 - chance)
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: nodes) whose full sets are at least ``percent`` alike.
+def full_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, hashes) of the sets in ``nodes``.
 
-    The texts are read again; a Bloom filter of the nodes in question picks the
-    sets that leave the scan.
+    The texts are read again; a Bloom filter of the nodes picks the sets that
+    leave the scan, and a join removes its false positives.
     """
-    pairs = pairs.checkpoint()
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sent = texts.sparkSession.sparkContext.broadcast(bloom_filter(asked, "node"))
+    sent = texts.sparkSession.sparkContext.broadcast(bloom_filter(nodes, "node"))
 
-    @F.arrow_udf("struct<node:bigint,hashes:binary>")
-    def full_set(texts: pa.Array) -> pa.Array:
-        nodes, sets, seen = [], [], set()
+    def sets(texts: pa.Array) -> pa.Array:
+        nodes, found, seen = [], [], {None}
         for text in texts:
-            found = shingles(text.as_py())
-            node = node_of(found) if len(found) else None
-            if node is None or node in seen or not may_contain(sent.value, np.array([node]))[0]:
-                node, found = None, None
+            hashes = shingles(text.as_py())
+            node = node_of(hashes) if len(hashes) else None
+            if node in seen or not may_contain(sent.value, np.array([node]))[0]:
+                node = None
             seen.add(node)
             nodes.append(node)
-            sets.append(None if node is None else found.tobytes())
-        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "hashes"])
-
-    @F.arrow_udf("boolean")
-    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
+            found.append(None if node is None else hashes.tobytes())
+        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(found, pa.binary())], ["node", "hashes"])
+
+    kept = texts.select(F.arrow_udf(sets, "struct<node:bigint,hashes:binary>")("text").alias("s")).select("s.*").filter("node is not null")
+    return kept.dropDuplicates(["node"])
+
+
+def joining_links(percent: int):
+    """A function of one group of sets: links between its asking sets and the others that join two roots."""
+    def links(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in group["hashes"]]
+        node, root, asks = (group[c].to_numpy() for c in ("node", "root", "asks"))
+        size = np.array([len(x) for x in sets])
+        every = np.concatenate(sets)
+        order = np.argsort(every, kind="stable")
+        every, owner = every[order], np.repeat(np.arange(len(sets)), size)[order]
         found = []
-        for x, y in zip(a, b):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pa.array(found, pa.bool_())
-
-    sets = texts.select(full_set("text").alias("s")).select("s.*").filter("node is not null").dropDuplicates(["node"]).checkpoint()
-    of = lambda side: sets.select(F.col("node").alias(side), F.col("hashes").alias(f"{side}_set"))
-    return pairs.join(of("b"), "b").join(of("a"), "a").filter(alike("a_set", "b_set")).select("a", "b")
+        for i in np.flatnonzero(asks):
+            first, end = np.searchsorted(every, sets[i], "left"), np.searchsorted(every, sets[i], "right")
+            # The places first..end of every sequence, one after another.
+            count = end - first
+            places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            both = np.bincount(owner[places], minlength=len(sets))
+            near = (100 * both >= percent * (size[i] + size - both)) & (root != root[i])
+            for r, at in zip(*np.unique(root[near], return_index=True)):
+                found.append((node[i], node[near][at]))
+            root = np.where(np.isin(root, root[near]), root[i], root)
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return links
+
+
+def confirmed_links(clusters: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the nodes of each cluster (node, root) as far as their full sets are alike."""
+    named = clusters.union(clusters.select("root", "root").distinct())
+    held = (full_sets(texts, named.select("node")).join(named.withColumnRenamed("root", "cluster"), "node")
+            .select("node", "hashes", "cluster").checkpoint())
+    parts = held.groupBy(F.col("cluster").alias("of")).agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
+    held = held.join(parts, F.col("cluster") == F.col("of")).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    compare = joining_links(percent)
+    near = (held.select("cluster", "part", "node", F.col("node").alias("root"), F.lit(True).alias("asks"), "hashes")
+            .groupBy("cluster", "part").applyInArrow(compare, "a long, b long").checkpoint())
+    # In clusters of several parts, all but the largest component ask the other parts too.
+    split = held.filter("parts > 1").join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    largest = (split.groupBy("cluster", "root").count().groupBy(F.col("cluster").alias("of")).agg(F.max_by("root", F.struct("count", "root")).alias("largest")))
+    split = split.drop("of").join(largest, F.col("cluster") == F.col("of"))
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(name)
+    rows = lambda df, asks, *where: df.select("cluster", *where, "node", "root", F.lit(asks).alias("asks"), "hashes")
+    asking = rows(split.filter("root != largest"), True, every("part"), F.col("part").alias("from"))
+    asked = rows(split, False, F.col("part"), every("from"))
+    return near.union(asking.union(asked).groupBy("cluster", "part", "from").applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) of every row; ids of a component are linked, and its smallest one names it."""
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = texts.select("id", F.arrow_udf(sketch, SKETCH)("text").alias("s")).select("id", "s.*").checkpoint()
-    nodes = rows.filter("n > 0").select("node", "n", "bits", "bands")
-    bits = nodes.select("node", "n", "bits").dropDuplicates(["node"])
-    bands = nodes.select("node", F.explode("bands").alias("band")).distinct().checkpoint()
+    nodes = rows.filter("n > 0").select("node", "n", "bits", "bands").dropDuplicates(["node"]).checkpoint()
+    bits, bands = nodes.drop("bands"), nodes.select("node", F.explode("bands").alias("band"))
     near = (estimated_similarity(F.col("a_bits"), F.col("b_bits")) >= percent / 100 - MARGIN) & (
         100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
     named = lambda df, side: df.select(*[F.col(c).alias(f"{side}_{c}" if c != "node" else side) for c in df.columns])
 
     first = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).filter("a != last").drop("last")
     stars = (bands.join(first, "band").filter("node != a").select("a", F.col("node").alias("b")).distinct()
-             .join(named(bits, "b"), "b").join(named(bits, "a"), "a").filter(near)
-             .groupBy("b").agg(F.max_by("a", F.struct(estimated_similarity(F.col("a_bits"), F.col("b_bits")), "a")).alias("a")))
-    links = confirm(stars.select("a", "b"), texts, percent).checkpoint()
-
-    roots = components(links)
-    placed = bands.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed_bands = placed.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y").select("band")
-    open_nodes = placed.join(mixed_bands, "band").join(bits, "node").checkpoint()
+             .join(named(bits, "b"), "b").join(named(bits, "a"), "a").filter(near).select("a", "b").checkpoint())
+    placed = bands.join(components(stars), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    between = placed.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y").select("band")
+    open_nodes = placed.join(between, "band").join(bits, "node").checkpoint()
     rest = (named(open_nodes, "a").join(named(open_nodes, "b"), (F.col("a_band") == F.col("b_band")) & (F.col("a_root") < F.col("b_root")) & near)
             .select("a", "b").distinct())
-    roots = components(links.union(confirm(rest, texts, percent)))
+    roots = components(confirmed_links(components(stars.union(rest)), texts, percent))
 
     placed = rows.select("id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.filter("n > 0").groupBy("root").agg(F.min("id").alias("component_id"))

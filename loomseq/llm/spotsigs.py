@@ -41,7 +41,7 @@ def signatures(text: Column, common: tuple[str, ...] | list[str] = tuple(COMMON)
     stops = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.!?|:;\n]*[.!?|:;\n][^\p{L}\p{N}]*", " . ")
     words = F.concat(F.lit(" . "), F.regexp_replace(stops, r"[^\p{L}\p{N}.]+", " "), F.lit(" "))
     # Runs of stops and common words become a bar, so a chain starts at every bar.
-    marked = F.regexp_replace(F.regexp_replace(words, " +", " "), rf"(?: (?:\.|{common_word_pattern(common)})(?= ))+ ", "|")
+    marked = F.regexp_replace(F.regexp_replace(words, " +", " "), rf"(?: (?:\.|{common_word_pattern(common)})(?= ))++ ", "|")
     chains = F.regexp_extract_all(marked, F.lit(r"\|(?=([^ |]++" + r"[ |][^ |]++" * (chain - 1) + r")[ |])"), F.lit(1))
     found = F.sort_array(F.array_distinct(F.transform(chains, lambda c: F.hash(F.translate(c, "|", " ")))))
     return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<int>")).otherwise(
