@@ -12,23 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomseq.llm import minhash, mixing, quality, secret_scan, sentencepiece_codec
-from loomseq.llm.queries import default_model
+from loomseq.llm.queries import default_model, prepare
 from loomseq.operators.common import broadcast_if_small
-from loomseq.session import fresh_folder, shared_root, ship_package
+from loomseq.session import fresh_folder, shared_root
 from loomseq.tables import table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose quality score is under 0.3."""
-    ship_package(spark)
+    prepare(spark)
     model = quality.fit_quality(docs, table(spark, data_dir, "labels"))
     return docs.filter(quality.quality_score(docs, model) >= 0.3)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
-    ship_package(spark)
-    shared_root(spark)
+    prepare(spark)
     copies = minhash.near_duplicates(docs).filter("id != component_id").select(F.col("id").alias("_copy")).distinct().checkpoint()
     return docs.join(broadcast_if_small(copies), F.col("doc_id") == F.col("_copy"), "left_anti")
 
@@ -54,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, with an end id, and whether they decode to it."""
-    ship_package(spark)
+    prepare(spark)
     encode, decode = sentencepiece_codec.codec_functions(spark, default_model())
     ids = docs.select("doc_id", "lang", "source", "text", encode("text").alias("ids"))
     return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),

@@ -20,6 +20,13 @@ URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.exam
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
+def prepare(spark: SparkSession) -> None:
+    """Set up the shared folder, the code on executors, and Arrow batches small enough for long texts."""
+    shared_root(spark)
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def default_model() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -58,14 +65,14 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> D
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    ship_package(spark)
+    prepare(spark)
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    ship_package(spark)
+    prepare(spark)
     encode, decode = sentencepiece_codec.codec_functions(spark, model_path or default_model())
     ids = table(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -74,15 +81,14 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it stays."""
-    ship_package(spark)
-    shared_root(spark)
+    prepare(spark)
     found = minhash.near_duplicates(table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to WARC archives and read back."""
-    ship_package(spark)
+    prepare(spark)
     folder = fresh_folder(spark, "warc")
     warc.write_warc(table(spark, data_dir, "pages"), folder)
     return warc.read_records(spark, folder).withColumnRenamed("id", "page_id")
@@ -90,7 +96,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned without the held-out fifth of the ids."""
-    ship_package(spark)
+    prepare(spark)
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = quality.fit_quality(docs, table(spark, data_dir, "labels").filter(~held_out))
@@ -100,7 +106,6 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
-    ship_package(spark)
-    shared_root(spark)
+    prepare(spark)
     found = vector_tree.search(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
     return found.withColumnRenamed("id", "vec_id")

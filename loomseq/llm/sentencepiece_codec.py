@@ -33,7 +33,7 @@ SIGNS = r"!-/:-@\[-`{-~\u00a1-\u00bf\u2010-\u2060"
 #: Spaces, signs and other characters, in this order; a line end stands alone.
 PARTS = re.compile(rf"\n|{SPACE}*[{SIGNS}]*[^{SPACE}\n{SIGNS}]*")
 #: Entries that each table of a task keeps at a time, and the longest part kept.
-KEPT, KEPT_LENGTH = 120_000, 40
+KEPT, KEPT_LENGTH = 250_000, 40
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
