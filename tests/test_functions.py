@@ -11,7 +11,7 @@ def one(spark, col, value, schema="v string"):
 
 
 def test_sample_name(spark):
-    cases = {"d/SRR1974543_1_part0.fastq.gz": "SRR1974543_1", "a_part1_part2.fq.gz": "a_part1",
+    cases = {"d/ZRR0000042_1_part0.fastq.gz": "ZRR0000042_1", "a_part1_part2.fq.gz": "a_part1",
              "a.b_part0.fq.gz": "a", "x.Log.final.out": "x"}
     for path, want in cases.items():
         assert one(spark, sample_name(F.col("v")), path) == want
