@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomseq.llm.ordering import blocks_for
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b), except roots; a root is the smallest node of its component.
@@ -14,7 +16,8 @@ def components(links: DataFrame) -> DataFrame:
     left.  A node's neighbours are never gathered in one row.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).filter("node != root").distinct().checkpoint()
-    state = None
+    parts = blocks_for(edges.count())  # few links don't need a file for every shuffle partition
+    edges, state = edges.coalesce(parts), None
     while True:
         both = edges.union(edges.select("root", "node"))
         least = both.groupBy(F.col("node").alias("of")).agg(F.min("root").alias("least"))
@@ -23,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         least = edges.groupBy(F.col("node").alias("of")).agg(F.min("root").alias("least"))
         edges = (edges.join(least, F.col("node") == F.col("of"))
                  .select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
-                 .filter("node != root").distinct().checkpoint())
+                 .filter("node != root").distinct().coalesce(parts).checkpoint())
         now = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(node, root))")).first()
         if now == state:
             return edges
