@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomseq.operators.common import broadcast_if_small
 
 
 def fill_zero_counts(counts: DataFrame, samples: DataFrame, genes: DataFrame) -> DataFrame:
@@ -45,16 +46,19 @@ def sample_list(samples: DataFrame) -> DataFrame:
 def expression_arrays(counts: DataFrame, samples: DataFrame, name_col: str = "gene",
                       value_col: str = "count") -> DataFrame:
     """One row per name: the sample list and the value of each sample (null
-    where no row exists), aligned with the list."""
-    by_name = counts.groupBy(name_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("sample", F.col(value_col).cast("bigint")))).alias("m")
-    )
+    where no row exists), aligned with the list.
+
+    Cells carry their sample's place in the list and are sorted once per name,
+    so the work grows with the number of samples, not with its square.
+    """
     lst = sample_list(samples)
+    places = lst.select(F.posexplode("samples").alias("place", "sample"))
+    cell = F.struct("place", F.col(value_col).cast("bigint").alias("value"))
+    by_name = counts.join(broadcast_if_small(places), "sample").groupBy(name_col).agg(F.collect_list(cell).alias("cells"))
+    absent = F.transform(F.array_except(F.sequence(F.lit(0), F.size("samples") - 1), F.col("cells.place")),
+                         lambda i: F.struct(i.alias("place"), F.lit(None).cast("bigint").alias("value")))
     return by_name.join(F.broadcast(lst), how="inner", on=F.lit(True)).select(
-        F.col(name_col).alias(name_col),
-        "samples",
-        F.transform("samples", lambda s: F.element_at(F.col("m"), s)).alias("values"),
-    ).select(name_col, "samples", F.transform("values", lambda v: v.cast("bigint")).alias("values"))
+        name_col, "samples", F.sort_array(F.concat("cells", absent))["value"].alias("values"))
 
 
 def normalize_cpm(counts: DataFrame) -> DataFrame:

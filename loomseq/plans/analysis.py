@@ -171,11 +171,12 @@ def read_counts_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_counts_version(spark: SparkSession, root: str, rows: DataFrame) -> str:
-    """Commit ``rows`` as the next version; Spark's job commit makes the new
-    version appear whole or not at all."""
+    """Commit ``rows`` as the next version.  Every attempt writes a folder of its
+    own, and only Spark's success marker makes it a version, so what a stopped
+    attempt left behind is neither read nor in the way."""
     versions = _versions(spark, root)
-    nxt = int(versions[-1][1:]) + 1 if versions else 1
-    path = f"{root}/v{nxt:08d}"
+    nxt = int(versions[-1][1:9]) + 1 if versions else 1
+    path = f"{root}/v{nxt:08d}-{uuid.uuid4().hex[:8]}"
     rows.select(*LONG_COLUMNS).write.mode("errorifexists").parquet(path)
     return path
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomseq import session
 from loomseq.functions.names import sample_name
 from loomseq.functions.sam import FLAG_BITS, aligned_blocks, cigar_introns, flag_set, nh_tag
 from loomseq.operators import counting, matrix, qc
 from loomseq.operators.intervals import merge_intervals, overlap_join
+from loomseq.sinks.chunks import write_manifest
 from loomseq.sources.annotation import gtf_exons, transcripts
 from loomseq.sources.sam import parse_alignments, with_sample
 from loomseq.tables import table
@@ -77,7 +79,8 @@ def sample_name_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct chunk names with their rank in ascending binary order.
+    """Distinct chunk names with their rank in ascending binary order; also
+    written as a list, one name per line, for the next stage.
 
     The list is as long as the number of chunks, so it is ranked in one
     window; it is the small input list of the next stage.
@@ -85,6 +88,7 @@ def chunk_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     names = _alignments(spark, data_dir).select(F.col("chunk").alias("chunk_name")).distinct()
+    write_manifest(names, session.fresh_folder(spark, "manifest"))
     return names.withColumn("rank", F.row_number().over(Window.orderBy(F.col("chunk_name").cast("binary")))
                             .cast("bigint"))
 

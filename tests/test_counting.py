@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from loomseq import fs, session
 from loomseq.operators import counting, matrix, qc
 from loomseq.plans import analysis, quantify
 from loomseq.sources.annotation import gtf_exons
@@ -92,6 +93,16 @@ def test_matrix_absent_cells_are_null(spark):
     assert arr == {"g": [5, None], "h": [None, 0]}
 
 
+def test_merge_after_a_stopped_attempt(spark):
+    root = session.fresh_folder(spark, "merge")
+    rows = lambda *r: spark.createDataFrame(r, "sample string, kind string, name string, value long")
+    analysis.write_counts_version(spark, root, rows(("a", "count", "g", 1), ("b", "count", "g", 2)))
+    fs.write_text(spark, f"{root}/v00000002/part-0.parquet", "half a file")  # a stopped attempt, made up for the test
+    for _ in range(2):
+        merged = analysis.merge_samples(spark, root, rows(("b", "count", "h", 3), ("c", "count", "g", 4)))
+        assert sorted(map(tuple, merged.collect())) == [("a", "count", "g", 1), ("b", "count", "h", 3), ("c", "count", "g", 4)]
+
+
 def test_sum_of_chunk_partials_equals_whole(spark, sf001):
     whole = {(r.sample, r.gene): r["count"] for r in quantify.count_reads_per_gene(spark, sf001).collect()}
     parts = {(r.sample, r.gene): r["count"] for r in quantify.sum_chunk_counts(spark, sf001).collect()}
