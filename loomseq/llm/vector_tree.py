@@ -12,7 +12,8 @@ A leaf's vectors and queries meet in groups of bounded size, each of which
 returns the best of its own.  Defined results: vectors that are null, zero, of
 another length than the first, or hold null or non-finite numbers take no part; queries with fewer
 candidates than asked for return all of them if their leaves hold too few;
-ties go to the smaller id; repeated rows are separate candidates.
+ties go to the smaller id; repeated rows are separate candidates, but an id
+asks once, with the first of its vectors in ascending order.
 """
 
 from __future__ import annotations
@@ -145,13 +146,14 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.
 
     placed = rows.withColumn("leaf", F.arrow_udf(leaf, "int")("v")).checkpoint()
     held = {r.leaf: r["count"] for r in placed.groupBy("leaf").count().collect()}
-    width = _calibrate(placed, tree, k, recall)
+    asks = placed.filter("asks").groupBy("id").agg(F.min("v").alias("v"))
+    width = _calibrate(placed, asks, tree, k, recall)
 
     def visited(v: pa.Array) -> pa.Array:
         enough = lambda leaves: len(leaves) >= width and sum(held.get(x, 0) for x in leaves) > k
         return pa.array([sent.value.visits(q, enough) for q in matrix(v)], pa.list_(pa.int32()))
 
-    asked = placed.filter("asks").select(F.col("id").alias("query_id"), F.col("v").alias("q"), F.explode(F.arrow_udf(visited, "array<int>")("v")).alias("leaf")).checkpoint()
+    asked = asks.select(F.col("id").alias("query_id"), F.col("v").alias("q"), F.explode(F.arrow_udf(visited, "array<int>")("v")).alias("leaf")).checkpoint()
     asking = {r.leaf: r["count"] for r in asked.groupBy("leaf").count().collect()}
     parts = lambda sizes: F.get(F.array(*[F.lit(sizes.get(x, 0) // GROUP + 1) for x in range(len(tree.leaf))]), F.col("leaf"))
     # Every part of a leaf's vectors meets every part of its queries.
@@ -171,9 +173,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.
     return top(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, schema), k)
 
 
-def _calibrate(placed: DataFrame, tree: Tree, k: int, recall: float) -> int:
+def _calibrate(placed: DataFrame, asks: DataFrame, tree: Tree, k: int, recall: float) -> int:
     """The number of visited leaves at which the probes find ``recall`` of their true neighbours."""
-    probes = placed.filter("asks").orderBy(F.xxhash64(F.lit(1), "id"), "id").limit(PROBES).select("id", "v").collect()
+    probes = asks.orderBy(F.xxhash64(F.lit(1), "id"), "id").limit(PROBES).collect()
     if not probes:
         return 1
     ids, q = np.array([p.id for p in probes]), np.array([p.v for p in probes])

@@ -52,3 +52,11 @@ def test_search_recall_and_odd_vectors(spark):
     assert got[got.query_id == 200].sort_values("rank").id.tolist() == [*range(201, 211)]
     assert vector_tree.search(rows.limit(0), F.lit(True)).count() == 0
     assert vector_tree.search(rows.filter("vec_id < 4"), F.lit(True)).count() == 12
+
+
+def test_repeated_query_asks_once(spark):
+    shared_root(spark)
+    x = np.random.default_rng(3).normal(size=(30, 4)).tolist()
+    rows = spark.createDataFrame([*enumerate(x), (0, x[0])], "vec_id long, embedding array<double>")
+    got = vector_tree.search(rows, F.col("vec_id") == 0, k=5).collect()
+    assert len({r.id for r in got}) == 5 and sorted(r["rank"] for r in got) == [1, 2, 3, 4, 5]
