@@ -10,7 +10,7 @@ the wanted share of them is reached.
 
 A leaf's vectors and queries meet in groups of bounded size, each of which
 returns the best of its own.  Defined results: vectors that are null, zero, of
-another length than the first, or hold null or non-finite numbers take no part; queries with fewer
+another length than most (of equally frequent ones, the longest), or hold null or non-finite numbers take no part; queries with fewer
 candidates than asked for return all of them if their leaves hold too few;
 ties go to the smaller id; repeated rows are separate candidates, but an id
 asks once, with the first of its vectors in ascending order.
@@ -133,12 +133,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.
     spark = vectors.sparkSession
     rows = vectors.filter(usable(F.col(vector_column))).select(
         F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    drawn = [r.v for r in rows.orderBy(F.xxhash64("id"), "id").select("v").limit(sample).collect()]
+    usual = rows.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
     schema = "query_id long, id long, score double"
-    if not drawn:
+    if not usual:
         return spark.createDataFrame([], schema).select("query_id", F.lit(1).alias("rank"), "id", "score")
-    rows = rows.filter(F.size("v") == len(drawn[0]))
-    tree = Tree(np.array([v for v in drawn if len(v) == len(drawn[0])]))
+    rows = rows.filter(F.size("v") == usual.length)
+    tree = Tree(np.array([r.v for r in rows.orderBy(F.xxhash64("id"), "id").select("v").limit(sample).collect()]))
     sent = spark.sparkContext.broadcast(tree)
 
     def leaf(v: pa.Array) -> pa.Array:

@@ -60,3 +60,11 @@ def test_repeated_query_asks_once(spark):
     rows = spark.createDataFrame([*enumerate(x), (0, x[0])], "vec_id long, embedding array<double>")
     got = vector_tree.search(rows, F.col("vec_id") == 0, k=5).collect()
     assert len({r.id for r in got}) == 5 and sorted(r["rank"] for r in got) == [1, 2, 3, 4, 5]
+
+
+def test_one_vector_of_another_length_does_not_drop_the_rest(spark):
+    shared_root(spark)
+    ids = [r.id for r in spark.range(30).orderBy(F.xxhash64("id")).collect()]
+    rows = spark.createDataFrame([(i, [1.0 + i] * (3 if i == ids[0] else 4)) for i in ids], "vec_id long, embedding array<double>")
+    got = vector_tree.search(rows, F.lit(True), k=5).collect()
+    assert {r.query_id for r in got} == {*ids[1:]} and len(got) == 29 * 5
