@@ -35,6 +35,17 @@ def test_archives_return_every_payload(spark):
     assert warc.read_chunks(spark, folder).filter("segmented").groupBy("id").count().count() == 2
 
 
+def test_pages_that_share_an_id_stay_apart(spark):
+    shared_root(spark)
+    texts = [(1, "a" * 2000), (1, "b" * 3000), (None, "c" * 2500), (None, "d" * 2600), (2, "e" * 1500), (2, "e" * 1500), (0, "e" * 1500)]
+    folder = fresh_folder(spark, "warc-test")
+    warc.write_warc(spark.createDataFrame([(i, None, h) for i, h in texts], "page_id long, url string, html string"), folder, chunk_bytes=700)
+    got = warc.read_records(spark, folder).collect()
+    key = lambda x: (x[0] or -1, x[1])
+    assert sorted([(r.id, r.payload_digest) for r in got], key=key) == sorted([(i, hashlib.sha1(h.encode()).hexdigest()) for i, h in texts], key=key)
+    assert sorted((r.id, r.refers_to) for r in got if r.record_type == "revisit") == [(0, 2), (2, 2)]
+
+
 def test_search_recall_and_odd_vectors(spark):
     shared_root(spark)
     x = np.random.default_rng(2).normal(size=(1500, 16))
