@@ -5,9 +5,8 @@ table cell, so that texts without common words have spots too.  Its signature
 is the chain of the next content words.  A fingerprint is the set of a text's
 signatures, as 32-bit hashes.
 
-Sets are compared only if their lengths are near enough for the likeness that
-matters: lengths fall into classes, and a pair from distant classes has none.
-Otherwise the likeness is the Jaccard similarity.
+The likeness of two given sets is their Jaccard similarity, whatever their
+lengths.
 
 Defined results: an empty or null text has an empty fingerprint; a text too
 short for a chain has one signature, of the whole text; equal fingerprints have likeness 1,
@@ -53,9 +52,7 @@ def fingerprint(spots: Column) -> Column:
     return F.array_join(F.transform(spots, lambda s: F.lpad(F.hex(s.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
-def likeness(a: Column, b: Column, least: float = 0.1) -> Column:
-    """Jaccard similarity of two sets of signatures; 0 where their lengths rule out ``least``."""
-    shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two sets of signatures."""
     both = F.size(F.array_intersect(a, b))
-    return (F.when(a == b, 1.0).when(shorter < least * longer, 0.0)
-            .otherwise(both / (F.size(a) + F.size(b) - both)))
+    return F.when(a == b, 1.0).otherwise(both / (F.size(a) + F.size(b) - both))

@@ -152,3 +152,9 @@ def test_codec_equals_the_library():
         assert ids == library.encode(text, add_eos=True) and codec.decode(ids) == library.decode(ids)
         ids = rng.choice([0, 1, 2, 229, 187, 133, 259, 5000, 28705], rng.integers(0, 6)).tolist()
         assert codec.decode(ids) == library.decode(ids)
+
+
+def test_likeness_of_a_short_set_inside_a_long_one(spark):
+    sets = spark.range(1).select(F.array(F.lit(7)).alias("a"), F.sequence(F.lit(1), F.lit(20)).alias("b"), F.array().cast("array<int>").alias("none"))
+    got = sets.select(spotsigs.likeness(F.col("a"), F.col("b")), spotsigs.likeness(F.col("b"), F.col("a")), spotsigs.likeness(F.col("a"), F.col("none"))).first()
+    assert tuple(got) == (0.05, 0.05, 0.0)
