@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomseq.llm import minhash, mixing, quality, secret_scan, sentencepiece_codec, sharding, url_filter, vector_tree, warc
+from loomseq.llm import (lexical_search, license_scan, minhash, mixing, quality, secret_scan, sentencepiece_codec, sharding,
+                         token_alignment, url_filter, vector_tree, warc)
 from loomseq.session import fresh_folder, shared_root, ship_package
 from loomseq.tables import table
 
@@ -109,3 +110,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     found = vector_tree.search(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document: named phrases with their places, and all labels."""
+    prepare(spark)
+    found = license_scan.find_licenses(table(spark, data_dir, "documents").select("doc_id", "text"))
+    labels = lambda *of: F.array_join(F.array_sort(F.array_distinct(F.concat(*of))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places.start").alias("first_word"),
+        F.array_max("places.start").alias("last_word"), labels("places.label").alias("base_labels"),
+        labels("places.label", "detections.label").alias("labels"),
+        license_scan.license_score(F.col("places"), F.col("detections")).alias("score"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    prepare(spark)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_documents(table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                                            os.path.join(folder, "piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    prepare(spark)
+    found = lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
