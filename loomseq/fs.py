@@ -63,3 +63,32 @@ def list_names(spark: SparkSession, uri: str) -> list[str]:
     if not fs.exists(path):
         return []
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(path))
+
+
+def join_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Make one file of the part files in ``folder``, in the order of their names.
+
+    The store joins them itself where it can (HDFS); elsewhere their bytes are
+    copied one after the other, without holding a part in memory.
+    """
+    fs, path = _fs_and_path(spark, target)
+    jvm = spark.sparkContext._jvm
+    parts = [jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}") for n in list_names(spark, folder) if n.startswith("part-")]
+    if fs.getScheme() == "hdfs" and parts:
+        fs.rename(parts[0], path)
+        if parts[1:]:
+            rest = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+            for i, part in enumerate(parts[1:]):
+                rest[i] = part
+            fs.concat(path, rest)
+        return
+    out = fs.create(path, False)
+    try:
+        for part in parts:
+            held = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(held, out, 1 << 20, False)
+            finally:
+                held.close()
+    finally:
+        out.close()
