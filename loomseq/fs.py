@@ -66,14 +66,16 @@ def list_names(spark: SparkSession, uri: str) -> list[str]:
 
 
 def join_files(spark: SparkSession, folder: str, target: str) -> None:
-    """Make one file of the part files in ``folder``, in the order of their names.
+    """Make one file of the part files in ``folder``, in the order of their numbers.
 
     The store joins them itself where it can (HDFS); elsewhere their bytes are
     copied one after the other, without holding a part in memory.
     """
     fs, path = _fs_and_path(spark, target)
     jvm = spark.sparkContext._jvm
-    parts = [jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}") for n in list_names(spark, folder) if n.startswith("part-")]
+    names = sorted((n for n in list_names(spark, folder) if n.startswith("part-")), key=lambda n: (int(n.split("-")[1]), n))
+    parts = [jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}") for n in names]
+    fs.mkdirs(path.getParent())
     if fs.getScheme() == "hdfs" and parts:
         fs.rename(parts[0], path)
         if parts[1:]:

@@ -53,7 +53,7 @@ def fragment_rows(alignments: DataFrame, keep_secondary: bool = False, by_chunk:
     if not keep_secondary:
         d = d.filter(F.col("flag").bitwiseAND(PRIMARY_EXCLUDE) == 0)
     return d.select(
-        "sample", "qname", "flag", "rname", "pos", "mapq", "cigar", "tags",
+        "sample", "qname", "flag", "rname", "pos", "mapq", "cigar", "tags", "chunk", "rnext", "pnext", "tlen",
         _mate(F.col("flag")).alias("mate"),
         ((~flag_set(F.col("flag"), 4)) & (F.col("cigar") != "*") & (F.col("rname") != "*")).alias("mapped"),
         nh_tag(F.col("tags")).alias("nh"),
@@ -80,7 +80,7 @@ def mate_blocks(rows: DataFrame, with_deletions: bool = True, extra: tuple = (),
         F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
 
 
-def _fragment_genes(rows: DataFrame, exons: DataFrame, locus_col=None, strand: str = "none") -> DataFrame:
+def _fragment_genes(rows: DataFrame, exons: DataFrame, locus_col=None, strand: str = "none", every_gene: bool = False) -> DataFrame:
     """Per fragment (and locus): mapping state and the genes hit, with the
     number of mates hitting each.
 
@@ -98,20 +98,23 @@ def _fragment_genes(rows: DataFrame, exons: DataFrame, locus_col=None, strand: s
         rstrand = F.when(rstrand == "+", "-").otherwise("+")
     join_keys = ["contig", "strand"] if stranded else ["contig"]
     blocks = rows.select(
-        *keys, "mate", "nh", "mapped", F.col("rname").alias("contig"), rstrand.alias("strand"),
+        *keys, "mate", "nh", "mapq", "mapped", F.col("rname").alias("contig"), rstrand.alias("strand"),
         F.explode_outer(F.when(use, aligned_blocks(F.col("pos"), F.col("cigar"), True))).alias("b"),
-    ).select(*keys, "mate", "nh", "mapped", *join_keys,
+    ).select(*keys, "mate", "nh", "mapq", "mapped", *join_keys,
              F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
     hits = overlap_join(blocks, regions, join_keys, ("b_start", "b_end"), ("g_start", "g_end"), how="left")
     per_gene = hits.groupBy(*keys, "gene").agg(
         F.max(F.col("mapped").cast("int")).alias("m"),
         F.max(F.when(F.col("mapped"), F.col("nh"))).alias("nh"),
+        F.max(F.when(F.col("mapped"), F.col("mapq"))).alias("mapq"),
         (F.min("mate") != F.max("mate")).alias("both"),
     )
     known = F.col("gene").isNotNull()
     return per_gene.groupBy(*keys).agg(
         F.max("m").cast("boolean").alias("any_mapped"),
         F.coalesce(F.max("nh"), F.lit(1)).alias("frag_nh"),
+        F.max("mapq").alias("best_mapq"),
+        *([F.collect_list("gene").alias("genes")] if every_gene else []),
         F.count("gene").alias("n_genes"),
         F.count_if(known & F.col("both")).alias("n_both"),
         F.max("gene").alias("any_gene"),
@@ -124,7 +127,7 @@ def _one_gene(n_genes, n_both):
 
 
 def assign_fragments(alignments: DataFrame, exons: DataFrame, by_chunk: bool = False,
-                     strand: str = "none") -> DataFrame:
+                     strand: str = "none", min_mapq: int = 0, multi_overlap: bool = False) -> DataFrame:
     """Fragment status and gene under the one-gene rule.
 
     Returns ``sample, qname, status, gene`` with status one of ``assigned``,
@@ -134,27 +137,38 @@ def assign_fragments(alignments: DataFrame, exons: DataFrame, by_chunk: bool = F
     ``by_chunk`` the chunk takes the place of the sample.  Only primary rows
     count as mapped.  ``strand`` is ``none``, ``forward`` (a mate hits genes on
     the fragment's strand: mate 1's, mate 2 reversed) or ``reverse``.
+
+    With ``min_mapq``, fragments without a mapped mate of at least that quality
+    are ``unassigned_mappingquality``, which comes before multi-mapping.  With
+    ``multi_overlap`` no fragment is ambiguous: ``genes`` takes the place of
+    ``gene`` and lists every gene that either mate hits.
     """
     if strand not in ("none", "forward", "reverse"):
         raise ValueError(f"unknown strandedness {strand!r}")
     rows = fragment_rows(alignments, keep_secondary=True, by_chunk=by_chunk).withColumn(
         "mapped", F.col("mapped") & (F.col("flag").bitwiseAND(PRIMARY_EXCLUDE) == 0))
-    frag = _fragment_genes(rows, exons, strand=strand)
+    frag = _fragment_genes(rows, exons, strand=strand, every_gene=multi_overlap)
     n_genes, n_both = F.col("n_genes"), F.col("n_both")
     gene = _one_gene(n_genes, n_both)
     status = (
         F.when(~F.col("any_mapped"), "unassigned_unmapped")
+        .when(F.lit(min_mapq > 0) & (F.col("best_mapq") < min_mapq), "unassigned_mappingquality")
         .when(F.col("frag_nh") > 1, "unassigned_multimapping")
         .when(n_genes == 0, "unassigned_nofeatures")
-        .when(gene.isNull(), "unassigned_ambiguity")
+        .when(F.lit(not multi_overlap) & gene.isNull(), "unassigned_ambiguity")
         .otherwise("assigned")
     )
+    if multi_overlap:
+        return frag.select("sample", "qname", status.alias("status"), F.when(status == "assigned", F.col("genes")).alias("genes"))
     return frag.select("sample", "qname", status.alias("status"),
                        F.when(status == "assigned", gene).alias("gene"))
 
 
 def count_assigned(assigned: DataFrame) -> DataFrame:
-    """``(sample, gene, count)`` for assigned fragments, count > 0."""
+    """``(sample, gene, count)`` for assigned fragments, count > 0; a fragment
+    with several ``genes`` adds 1 to each."""
+    if "genes" in assigned.columns:
+        assigned = assigned.withColumn("gene", F.explode("genes"))
     return (
         assigned.filter(F.col("status") == "assigned")
         .groupBy("sample", "gene")
@@ -243,7 +257,7 @@ def overlap_mode_fragments(alignments: DataFrame, exons: DataFrame, strand: str
     rstrand = _read_strand(F.col("flag"))
     if strand == "reverse":
         rstrand = F.when(rstrand == "+", "-").otherwise("+")
-    row_key = F.xxhash64("flag", "rname", "pos", "cigar", "mapq", "tags")
+    row_key = F.xxhash64("flag", "rname", "pos", "cigar", "mapq", "tags", "chunk", "rnext", "pnext", "tlen")
     aligned = F.when(F.col("mapped"), cigar_length(F.col("cigar"), "M=X")).otherwise(0)
     keys = ["contig", "strand"] if stranded else ["contig"]
     blocks = rows.select(

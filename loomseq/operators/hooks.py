@@ -4,7 +4,8 @@
   files in place (with optional support files); a non-zero exit fails the
   task, so Spark retries it or fails the job; the rewritten mates are then
   re-paired by read id (orphans vanish, the last duplicate in mate 1 wins,
-  order follows mate 2).
+  order follows mate 2).  A missing mate stands in the second file as a record
+  without bases, so the n-th records of both files always belong together.
 * ``map_chunks`` - a table function from a chunk to rows (alignments, counts,
   metrics) by a user's own aligner or counter, with pass-through arguments.
 
@@ -39,6 +40,12 @@ def _write_fastq(records, path: str) -> None:
             fh.write("\n")
 
 
+def _second_mates(pdf: pd.DataFrame) -> list[dict]:
+    """The mate-2 records in the order of mate 1.  A missing one is a record
+    without bases under its mate's id, so that both files keep the same order."""
+    return [r2 if r2 is not None else {"header": r1["header"], "plus": "+"} for r1, r2 in zip(pdf["r1"], pdf["r2"])]
+
+
 def _read_fastq(path: str) -> list[dict]:
     out = []
     with open(path, encoding="ascii", newline="\n") as fh:
@@ -99,7 +106,7 @@ def transform_chunks(fragments: DataFrame, command: Sequence[str] | Callable, fi
             _write_fastq([r for r in pdf["r1"]], p1)
             args = [p1]
             if paired:
-                _write_fastq([r for r in pdf["r2"] if r is not None], p2)
+                _write_fastq(_second_mates(pdf), p2)
                 args.append(p2)
             _run(command, args + _support_paths(names), work)
             m1 = _read_fastq(p1)
@@ -109,9 +116,11 @@ def transform_chunks(fragments: DataFrame, command: Sequence[str] | Callable, fi
                 last = {}
                 for r in m1:
                     last[_read_id(r["header"])] = r
-                m2 = _read_fastq(p2)
+                absent = {_read_id(r1["header"]) for r1, r2 in zip(pdf["r1"], pdf["r2"]) if r2 is None}
                 rows, n = [], 0
-                for r in m2:
+                for r in _read_fastq(p2):
+                    if not r["seq"] and _read_id(r["header"]) in absent:
+                        continue
                     mate = last.get(_read_id(r["header"]))
                     if mate is not None:
                         rows.append((sample, chunk, n, True, mate, r))
@@ -143,7 +152,7 @@ def map_chunks(fragments: DataFrame, tool: Callable, schema: str, extra_args: Se
             _write_fastq([r for r in pdf["r1"]], paths[0])
             if paired:
                 paths.append(os.path.join(work, "r2.fastq"))
-                _write_fastq([r for r in pdf["r2"] if r is not None], paths[1])
+                _write_fastq(_second_mates(pdf), paths[1])
             out = tool(paths, work, args)
         finally:
             shutil.rmtree(work, ignore_errors=True)

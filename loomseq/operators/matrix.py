@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomseq.operators.common import broadcast_if_small
+from loomseq.sinks.text import write_sorted_file
 
 
 def fill_zero_counts(counts: DataFrame, samples: DataFrame, genes: DataFrame) -> DataFrame:
@@ -97,8 +98,8 @@ def matrix_lines(long: DataFrame, samples: DataFrame, name_col: str = "name",
     """CSV lines of a name-by-sample matrix: ``(line_no, line)``.
 
     Line 0 is the header (empty first field, then samples ascending); then one
-    line per name ascending, an empty field where a cell is absent.  The
-    number of lines is bounded by the number of genes or metrics.
+    line per name ascending, an empty field where a cell is absent.  Only the
+    names are numbered in one window, never whole lines.
     """
     arr = expression_arrays(long.withColumnRenamed(name_col, "__name"), samples, "__name", value_col)
     body = arr.select(
@@ -107,8 +108,9 @@ def matrix_lines(long: DataFrame, samples: DataFrame, name_col: str = "name",
                     F.array_join(F.transform("values", lambda v: F.coalesce(v.cast("string"), F.lit(""))), ",", ""))
         .alias("line"),
     )
-    w = Window.orderBy(F.col("__name").cast("binary"))
-    body = body.withColumn("line_no", F.row_number().over(w).cast("bigint")).select("line_no", "line")
+    ranks = long.select(F.col(name_col).alias("__ranked")).distinct().withColumn(
+        "line_no", F.row_number().over(Window.orderBy(F.col("__ranked").cast("binary"))).cast("bigint"))
+    body = body.join(broadcast_if_small(ranks), F.col("__name") == F.col("__ranked")).select("line_no", "line")
     lst = sample_list(samples)
     header = lst.select(
         F.lit(0).cast("bigint").alias("line_no"),
@@ -117,6 +119,6 @@ def matrix_lines(long: DataFrame, samples: DataFrame, name_col: str = "name",
     return header.unionByName(body)
 
 
-def write_matrix_csv(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write matrix lines as one CSV text file under ``path``, in line order."""
-    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode(mode).text(path)
+def write_matrix_csv(lines: DataFrame, path: str) -> None:
+    """Write matrix lines as the CSV file ``path``, in line order."""
+    write_sorted_file(lines, ["line_no"], path)

@@ -144,12 +144,12 @@ ASSIGNMENT_STATUSES = ["assigned", "unassigned_unmapped", "unassigned_multimappi
                        "unassigned_nofeatures", "unassigned_ambiguity"]
 
 
-def assignment_qc(assigned: DataFrame) -> DataFrame:
+def assignment_qc(assigned: DataFrame, statuses: list[str] = ASSIGNMENT_STATUSES) -> DataFrame:
     """Fragments per sample and status, ``QC_featureCount_<status>``, 0 included."""
     wide = assigned.groupBy("sample").agg(
-        *[F.count_if(F.col("status") == s).alias(s) for s in ASSIGNMENT_STATUSES]
+        *[F.count_if(F.col("status") == s).alias(s) for s in statuses]
     )
-    return long_metrics(wide, {f"QC_featureCount_{s}": s for s in ASSIGNMENT_STATUSES})
+    return long_metrics(wide, {f"QC_featureCount_{s}": s for s in statuses})
 
 
 OVERLAP_MODE_METRICS = ["no_feature", "ambiguous", "too_low_aQual", "not_aligned", "alignment_not_unique"]
@@ -271,6 +271,40 @@ def splice_junction_table(alignments: DataFrame, tiles: DataFrame, transcripts:
     )
 
 
+def _beside(blocks: F.Column, intron: F.Column) -> F.Column:
+    """Length of the shorter of the two blocks beside an intron, 0 where one is missing."""
+    def length(ok) -> F.Column:
+        return F.coalesce(F.array_max(F.transform(F.filter(blocks, ok), lambda b: b["end"] - b["start"] + 1)), F.lit(0))
+
+    return F.least(length(lambda b: b["end"] + 1 == intron["start"]), length(lambda b: b["start"] - 1 == intron["end"]))
+
+
+def novel_junctions(alignments: DataFrame, tiles: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Per sample, the observed introns that no transcript has.
+
+    ``motif, start_known, end_known`` (a known intron of the contig begins or ends
+    there), the unique and multi-mapped rows crossing the intron, ``max_overhang``
+    (the best row's shorter block beside it, in reference bases) and the number of
+    ``samples`` with the intron.
+    """
+    mapped = ~flag_set(F.col("flag"), 4) & (F.col("cigar") != "*") & (F.col("flag").bitwiseAND(2048) == 0)
+    rows = with_sample(alignments).filter(mapped).withColumn("blocks", aligned_blocks("pos", "cigar")).select(
+        "sample", F.col("rname").alias("contig"), nh_tag("tags").alias("nh"),
+        F.explode(F.transform(cigar_introns("pos", "cigar"), lambda i: F.struct(i["start"].alias("start"), i["end"].alias("end"),
+                                                                                _beside(F.col("blocks"), i).alias("beside")))).alias("i"))
+    place = ["contig", "intron_start", "intron_end"]
+    per = rows.groupBy("sample", "contig", F.col("i.start").alias("intron_start"), F.col("i.end").alias("intron_end")).agg(
+        F.count_if(F.col("nh") == 1).alias("unique_reads"), F.count_if(F.col("nh") > 1).alias("multi_reads"), F.max("i.beside").alias("max_overhang"))
+    seen = per.groupBy(*place).agg(F.count(F.lit(1)).alias("samples"))
+    novel = annotate_introns(seen.select(*place), tiles, transcripts).filter(~F.col("annotated")).drop("annotated")
+    known = known_junctions(transcripts)
+    for side in ("start", "end"):
+        ends = known.select("contig", f"intron_{side}").distinct().withColumn(f"{side}_known", F.lit(True))
+        novel = novel.join(ends, ["contig", f"intron_{side}"], "left").withColumn(f"{side}_known", F.coalesce(f"{side}_known", F.lit(False)))
+    return per.join(novel.join(seen, place), place).select(
+        "sample", *place, "motif", "start_known", "end_known", "unique_reads", "multi_reads", "max_overhang", "samples")
+
+
 def splice_qc(alignments: DataFrame, tiles: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Splice counts per sample of unique primary alignments, 0 included."""
     ints = introns(alignments, unique_primary=True)
@@ -292,12 +326,14 @@ def splice_qc(alignments: DataFrame, tiles: DataFrame, transcripts: DataFrame) -
 
 # ----------------------------------------------------------------- base regions
 
-def region_intervals(transcripts: DataFrame) -> DataFrame:
+def region_intervals(transcripts: DataFrame, ribosomal: DataFrame | None = None) -> DataFrame:
     """Disjoint ``(contig, region, start, end)`` for coding, exonic and
     transcribed bases of all transcripts (strand ignored).
 
     Coding intervals are exon parts inside the CDS; they lie within the exon
-    intervals, which lie within the transcript spans.
+    intervals, which lie within the transcript spans.  ``ribosomal`` intervals
+    (``contig, start, end``) come first, so they are part of all the others: what
+    a region has beyond the one before it is its own.
     """
     ex = transcript_exons(transcripts)
     coding = ex.filter("coding").select(
@@ -305,8 +341,11 @@ def region_intervals(transcripts: DataFrame) -> DataFrame:
     ).filter(F.col("start") <= F.col("end"))
     exons = ex.select("contig", "start", "end")
     spans = transcripts.select("contig", F.col("tx_start").alias("start"), F.col("tx_end").alias("end"))
+    named = [("coding", coding), ("exon", exons), ("span", spans)]
+    if ribosomal is not None:
+        named = [("ribosomal", ribosomal), *[(name, df.select("contig", "start", "end").unionByName(ribosomal)) for name, df in named]]
     parts = []
-    for name, df in (("coding", coding), ("exon", exons), ("span", spans)):
+    for name, df in named:
         parts.append(merge_intervals(df, ["contig"]).withColumn("region", F.lit(name)))
     out = parts[0]
     for p in parts[1:]:
@@ -324,9 +363,14 @@ BASE_METRICS = {
 }
 
 
-def base_region_qc(alignments: DataFrame, transcripts: DataFrame, by_chunk: bool = False) -> DataFrame:
+def base_region_qc(alignments: DataFrame, transcripts: DataFrame, by_chunk: bool = False,
+                   ribosomal: DataFrame | None = None) -> DataFrame:
     """Aligned bases per sample split into coding, UTR, intronic and
-    intergenic, with total and aligned bases; 0 included."""
+    intergenic, with total and aligned bases; 0 included.
+
+    With ``ribosomal`` intervals (``contig, start, end``, 1-based closed) the bases
+    inside them are counted apart and in no other region.
+    """
     d = with_sample(alignments, by_chunk)
     rows = d.filter((F.col("flag").bitwiseAND(4 | PRIMARY_EXCLUDE) == 0) & (F.col("cigar") != "*"))
     totals = rows.groupBy("sample").agg(
@@ -337,11 +381,12 @@ def base_region_qc(alignments: DataFrame, transcripts: DataFrame, by_chunk: bool
         "sample", F.col("rname").alias("contig"),
         F.explode(aligned_blocks(F.col("pos"), F.col("cigar"), with_deletions=False)).alias("b"),
     ).select("sample", "contig", F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
-    regions = region_intervals(transcripts).select(
+    regions = region_intervals(transcripts, ribosomal).select(
         "contig", "region", F.col("start").alias("r_start"), F.col("end").alias("r_end")
     )
     ov = overlap_join(blocks, regions, ["contig"], ("b_start", "b_end"), ("r_start", "r_end"))
     by_region = ov.groupBy("sample").agg(
+        F.sum(F.when(F.col("region") == "ribosomal", F.col("overlap"))).alias("ribosomal_ov"),
         F.sum(F.when(F.col("region") == "coding", F.col("overlap"))).alias("coding_ov"),
         F.sum(F.when(F.col("region") == "exon", F.col("overlap"))).alias("exon_ov"),
         F.sum(F.when(F.col("region") == "span", F.col("overlap"))).alias("span_ov"),
@@ -353,12 +398,14 @@ def base_region_qc(alignments: DataFrame, transcripts: DataFrame, by_chunk: bool
         "sample",
         z("pf_bases").alias("pf_bases"),
         z("pf_aligned_bases").alias("pf_aligned_bases"),
-        z("coding_ov").alias("coding_bases"),
+        z("ribosomal_ov").alias("ribosomal_bases"),
+        (z("coding_ov") - z("ribosomal_ov")).alias("coding_bases"),
         (z("exon_ov") - z("coding_ov")).alias("utr_bases"),
         (z("span_ov") - z("exon_ov")).alias("intronic_bases"),
         (z("pf_aligned_bases") - z("span_ov")).alias("intergenic_bases"),
     )
-    return long_metrics(wide, BASE_METRICS)
+    apart = {} if ribosomal is None else {"QC_picard_ribosomal_bases": "ribosomal_bases"}
+    return long_metrics(wide, BASE_METRICS | apart)
 
 
 SPECIFICITIES = ("NONE", "FIRST_READ_TRANSCRIPTION_STRAND", "SECOND_READ_TRANSCRIPTION_STRAND")
@@ -377,7 +424,7 @@ def strand_qc(alignments: DataFrame, transcripts: DataFrame, specificity: str =
     neither; ``NONE`` gives zeros."""
     d = with_sample(alignments, by_chunk)
     rows = d.filter((F.col("flag").bitwiseAND(4 | PRIMARY_EXCLUDE) == 0) & (F.col("cigar") != "*")).withColumn(
-        "rid", F.struct("qname", "flag", "rname", "pos", "cigar")
+        "rid", F.struct(*[c for c in d.columns if c != "sample"])
     )
     rev = flag_set(F.col("flag"), 16) != flag_set(F.col("flag"), 128)
     blocks = rows.select(

@@ -17,13 +17,14 @@ uninterrupted run.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomseq import fs, session
 from loomseq.functions.names import sample_name
-from loomseq.operators import counting, matrix, qc
+from loomseq.operators import counting, matrix, qc, reports
 from loomseq.sources.annotation import gtf_exons, transcripts
 from loomseq.tables import table
 
@@ -31,6 +32,28 @@ COUNTERS = ("featurecounts", "htseq")
 LONG_COLUMNS = ["sample", "kind", "name", "value"]
 
 
+@dataclass(frozen=True)
+class CounterOptions:
+    """What a user may ask of the one-gene counter and the metrics step.
+
+    ``strand`` is ``none``, ``forward`` or ``reverse``; ``multi_overlap`` counts a
+    fragment for every gene it hits; genes are the values of ``attribute`` on
+    annotation rows of ``feature_type``.
+    """
+    strand: str = "none"
+    min_mapq: int = 0
+    multi_overlap: bool = False
+    feature_type: str = "exon"
+    attribute: str = "gene_name"
+    strand_specificity: str = "NONE"
+
+    def statuses(self) -> list[str]:
+        """The fragment statuses that these options can give."""
+        never = {"unassigned_ambiguity"} if self.multi_overlap else set()
+        quality = ["unassigned_mappingquality"] if self.min_mapq > 0 else []
+        return [s for s in qc.ASSIGNMENT_STATUSES if s not in never] + quality
+
+
 def _as_long(df: DataFrame, kind: str, name_col: str, value_col: str) -> DataFrame:
     return df.select("sample", F.lit(kind).alias("kind"), F.col(name_col).alias("name"),
                      F.col(value_col).cast("bigint").alias("value"))
@@ -38,18 +61,23 @@ def _as_long(df: DataFrame, kind: str, name_col: str, value_col: str) -> DataFra
 
 def quantify(alignments: DataFrame, exons: DataFrame, counter: str = "featurecounts",
              tx: DataFrame | None = None, rna_metrics: bool = False,
-             strand_specificity: str = "NONE", by_chunk: bool = False) -> DataFrame:
+             options: CounterOptions = CounterOptions(), by_chunk: bool = False,
+             ribosomal: DataFrame | None = None) -> DataFrame:
     """Long result rows of one analysis: zero-filled counts plus counter QC,
-    and base-region and strand metrics when ``rna_metrics`` is set."""
+    and base-region and strand metrics when ``rna_metrics`` is set.
+
+    ``exons`` holds the features that ``options`` names.  ``ribosomal`` intervals
+    are reported apart from the other base regions.
+    """
     if counter not in COUNTERS:
         raise ValueError(f"unknown counter {counter!r}; expected one of {COUNTERS}")
     unit = F.col("chunk") if by_chunk else sample_name("chunk")
     samples = alignments.select(unit.alias("sample")).distinct()
     genes = exons.select("gene").distinct()
     if counter == "featurecounts":
-        assigned = counting.assign_fragments(alignments, exons, by_chunk=by_chunk)
+        assigned = counting.assign_fragments(alignments, exons, by_chunk, options.strand, options.min_mapq, options.multi_overlap)
         counts = counting.count_assigned(assigned)
-        metrics = qc.assignment_qc(assigned)
+        metrics = qc.assignment_qc(assigned, options.statuses())
     else:
         frags = counting.overlap_mode_fragments(alignments, exons, by_chunk=by_chunk)
         counts = counting.count_by_overlap_mode(frags).filter(F.col("mode") == "union").drop("mode")
@@ -59,8 +87,8 @@ def quantify(alignments: DataFrame, exons: DataFrame, counter: str = "featurecou
     if rna_metrics:
         if tx is None:
             raise ValueError("rna_metrics needs transcript models")
-        region = qc.base_region_qc(alignments, tx, by_chunk=by_chunk)
-        strand = qc.strand_qc(alignments, tx, strand_specificity, by_chunk=by_chunk)
+        region = qc.base_region_qc(alignments, tx, by_chunk=by_chunk, ribosomal=ribosomal)
+        strand = qc.strand_qc(alignments, tx, options.strand_specificity, by_chunk=by_chunk)
         out = out.unionByName(_as_long(region, "qc", "metric", "value")).unionByName(
             _as_long(strand, "qc", "metric", "value"))
     return out
@@ -77,14 +105,20 @@ def write_matrices(spark: SparkSession, long: DataFrame, out: str) -> None:
 
 def run_analysis(spark: SparkSession, alignments: DataFrame, exons: DataFrame, out: str,
                  counter: str = "featurecounts", tx: DataFrame | None = None,
-                 rna_metrics: bool = False) -> DataFrame:
+                 rna_metrics: bool = False, options: CounterOptions = CounterOptions(),
+                 ribosomal: DataFrame | None = None) -> DataFrame:
     """One analysis run into ``out``: the long table and both matrices.
 
     Refuses to run when ``out`` exists.
     """
+    return save_result(spark, quantify(alignments, exons, counter, tx, rna_metrics, options, ribosomal=ribosomal), out)
+
+
+def save_result(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
+    """Write long result rows and both of their matrices into the new folder ``out``."""
     if fs.exists(spark, out):
         raise FileExistsError(f"output already exists: {out}")
-    quantify(alignments, exons, counter, tx, rna_metrics).write.mode("errorifexists").parquet(f"{out}/long")
+    rows.write.mode("errorifexists").parquet(f"{out}/long")
     long = spark.read.parquet(f"{out}/long")
     write_matrices(spark, long, out)
     return long
@@ -220,6 +254,35 @@ def quantify_with_rna_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_analysis(spark, al, ex, session.fresh_folder(spark, "analysis-rna"), "featurecounts", tx, True)
 
 
+def quantify_with_counter_options(spark: SparkSession, data_dir: str, options: CounterOptions = CounterOptions(
+        "reverse", 10, True, "CDS", "gene_id", "SECOND_READ_TRANSCRIPTION_STRAND")) -> DataFrame:
+    """Counts, assignment QC and strand metrics with the user's options; by
+    default those of a reverse-stranded library counted over coding regions."""
+    al = table(spark, data_dir, "alignments")
+    features = gtf_exons(table(spark, data_dir, "annotations"), options.feature_type, options.attribute)
+    strand = qc.strand_qc(al, transcripts(table(spark, data_dir, "refflat")), options.strand_specificity)
+    rows = quantify(al, features, options=options).unionByName(_as_long(strand, "qc", "metric", "value"))
+    return save_result(spark, rows, session.fresh_folder(spark, "analysis-options"))
+
+
+def quantify_with_ribosomal_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and all metrics, with the bases inside ribosomal intervals apart."""
+    al, ex = _inputs(spark, data_dir)
+    tx = transcripts(table(spark, data_dir, "refflat"))
+    ribosomal = table(spark, data_dir, "ribosomal_intervals").select("contig", F.col("start_pos").alias("start"), F.col("end_pos").alias("end"))
+    return run_analysis(spark, al, ex, session.fresh_folder(spark, "analysis-ribosomal"), "featurecounts", tx, True, ribosomal=ribosomal)
+
+
+def build_matrices_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long result and both matrices of a finished run, from its chunks'
+    reports; chunks that lack one are listed beside them."""
+    lines = table(spark, data_dir, "tool_reports").select("file_name", "line_no", "line")
+    out = session.fresh_folder(spark, "from-reports")
+    long = save_result(spark, reports.combined_reports(lines), out)
+    reports.missing_reports(lines).write.parquet(f"{out}/missing_reports")
+    return long
+
+
 def _matrix_file_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     al, ex = _inputs(spark, data_dir)
     long = run_analysis(spark, al, ex, session.fresh_folder(spark, "matrix"), "featurecounts")

@@ -260,6 +260,12 @@ def splice_junction_qc(spark: SparkSession, data_dir: str) -> DataFrame:
                         _transcripts(spark, data_dir))
 
 
+def splice_junction_novel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Introns that no transcript has, with their support in both alignment passes."""
+    both = _alignments(spark, data_dir).unionByName(table(spark, data_dir, "second_pass_alignments"))
+    return qc.novel_junctions(both, table(spark, data_dir, "genome_tiles"), _transcripts(spark, data_dir))
+
+
 def splice_junction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed intron per sample with motif, annotation and read counts."""
     return qc.splice_junction_table(_alignments(spark, data_dir), table(spark, data_dir, "genome_tiles"),

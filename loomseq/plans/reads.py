@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loomseq import session
 from loomseq.functions.names import chunk_name
 from loomseq.functions.reads import base_id, phred, read_id, reverse_complement
+from loomseq.operators import inputs
 from loomseq.operators import reads as rd
 from loomseq.operators import trim
 from loomseq.sinks import chunks as chunk_sink
@@ -34,8 +35,22 @@ def fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- inputs
 
 def parse_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest entries: one single-end file or one mate pair per line."""
-    return parse_manifest(table(spark, data_dir, "manifest_lines"))
+    """Manifest entries: one single-end file or one mate pair per line; lines
+    with more names are written as a report."""
+    lines = table(spark, data_dir, "manifest_lines")
+    manifest_rejects(lines).write.parquet(session.fresh_folder(spark, "manifest-rejects"))
+    return parse_manifest(lines)
+
+
+def verify_run_inputs(spark: SparkSession, data_dir: str, on_bad: str = "report") -> DataFrame:
+    """A verdict on every manifest line's files.  ``on_bad="fail"`` stops with an
+    error that names the bad lines; ``report`` returns all rows."""
+    if on_bad not in ("report", "fail"):
+        raise ValueError("on_bad must be 'report' or 'fail'")
+    out = session.fresh_folder(spark, "verified")
+    inputs.check_run_inputs(table(spark, data_dir, "manifest_lines"), _records(spark, data_dir)).write.parquet(out)
+    report = spark.read.parquet(out)
+    return inputs.stop_on_bad_inputs(report) if on_bad == "fail" else report
 
 
 def manifest_problems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,27 +205,26 @@ def export_fastq_mates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_read_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk the fragments into 256 MiB gzip files; one row per chunk."""
-    chunked = chunk_sink.assign_chunks(fragments(spark, data_dir))
+    session.ship_package(spark)
     out = session.fresh_folder(spark, "chunks")
     chunk_sink.refuse_existing(spark, out)
-    staged = f"{out}-assigned"
-    chunked.write.mode("errorifexists").parquet(staged)
-    saved = spark.read.parquet(staged)
-    chunk_sink.write_chunks(saved, out)
-    return chunk_sink.chunk_summary(saved)
+    chunked = chunk_sink.assign_chunks(fragments(spark, data_dir))
+    chunk_sink.write_chunks(chunked, out)
+    return chunk_sink.chunk_summary(chunked)
 
 
 def split_fastq_into_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split job: manifest -> fragments -> gzip chunks and the sorted list
-    of chunk names; one row per chunk with its logical name."""
+    of chunk names; one row per chunk with its logical name.  Manifest lines
+    with more than two names are listed beside the chunks."""
+    session.ship_package(spark)
     lines = table(spark, data_dir, "manifest_lines")
     entries = manifest_entries(lines)
     frags = fq.fragments_from_records(_records(spark, data_dir), lines)
-    chunked = chunk_sink.assign_chunks(frags)
     out = session.fresh_folder(spark, "split")
     chunk_sink.refuse_existing(spark, out)
-    chunked.write.mode("errorifexists").parquet(f"{out}/_assigned")
-    saved = spark.read.parquet(f"{out}/_assigned")
+    manifest_rejects(lines).write.parquet(f"{out}/manifest_rejects")
+    saved = chunk_sink.assign_chunks(frags)
     chunk_sink.write_chunks(saved, f"{out}/chunks")
     summary = chunk_sink.chunk_summary(saved)
     names = chunk_sink.chunk_names(saved, entries.select("sample", "file1").distinct())

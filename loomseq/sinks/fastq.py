@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomseq.sinks.text import write_sorted_files
+
 _FIELDS = ("header", "seq", "plus", "qual")
 
 
@@ -22,16 +24,12 @@ def fastq_records_text(fragments: DataFrame) -> DataFrame:
     return m1.unionByName(m2)
 
 
-def write_fastq(records_text: DataFrame, path: str, mode: str = "errorifexists",
-                compression: str = "gzip") -> None:
-    """One FASTQ file per sample and mate under ``sample=<s>/mate=<m>``.
+def write_fastq(records_text: DataFrame, path: str, compression: str = "gzip") -> None:
+    """One FASTQ file per sample and mate, ``sample=<s>/mate=<m>/part-0.fastq.gz``.
 
-    A file has a single writer, so each (sample, mate) is one shuffle
-    partition; records are written in ascending ordinal, so the n-th records
-    of both mate files belong to one fragment.
+    Records are in ascending ordinal, so the n-th records of both mate files
+    belong to one fragment.
     """
-    (records_text.repartition("sample", "mate")
-     .sortWithinPartitions("sample", "mate", "ordinal")
-     .select("sample", "mate", "text")
-     .write.mode(mode).option("compression", compression)
-     .partitionBy("sample", "mate").text(path))
+    name = F.concat(F.lit("sample="), F.col("sample"), F.lit("/mate="), F.col("mate"), F.lit("/part-0.fastq"))
+    lines = records_text.select(name.alias("name"), "ordinal", F.col("text").alias("line"))
+    write_sorted_files(lines, "name", ["ordinal"], path, ".gz" if compression == "gzip" else "", compression)
