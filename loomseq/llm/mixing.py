@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomseq.llm.ordering import blocks_for, running_total
+from loomseq.operators.common import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -92,7 +93,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0, id_column: str =
     """Add source_size, target and copies (how often the mix takes the row) to ``docs``."""
     added = ("source_size", "target", "copies")
     kept = docs.drop(*added)
-    p = plan.select(*[F.col(c).alias(f"_{c}") for c in plan.columns])
+    p = broadcast_if_small(plan.select(*[F.col(c).alias(f"_{c}") for c in plan.columns]).checkpoint())
     here = F.struct(shuffled_place(F.col(id_column), seed).alias("place"), F.col(id_column).alias("id"))
     reached = here <= F.struct(F.col("_last_place").alias("place"), F.col("_last_id").alias("id"))
     return kept.join(p, F.col(source_column).eqNullSafe(F.col("_source")), "left").select(
