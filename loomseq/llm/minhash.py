@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from loomseq.llm.bloom import bloom_filter, may_contain
 from loomseq.llm.components import components
 from loomseq.llm.words import mixed, shingles
+from loomseq.operators.common import broadcast_if_small
 
 HASHES, BAND, BITS = 128, 4, 4
 PER_WORD = 64 // BITS
@@ -147,15 +148,15 @@ def confirmed_links(clusters: DataFrame, texts: DataFrame, percent: int) -> Data
     named = clusters.union(clusters.select("root", "root").distinct())
     held = (full_sets(texts, named.select("node")).join(named.withColumnRenamed("root", "cluster"), "node")
             .select("node", "hashes", "cluster").checkpoint())
-    parts = held.groupBy(F.col("cluster").alias("of")).agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
-    held = held.join(parts, F.col("cluster") == F.col("of")).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    parts = held.groupBy(F.col("cluster").alias("of")).agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts")).checkpoint()
+    held = held.join(broadcast_if_small(parts), F.col("cluster") == F.col("of")).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     compare = joining_links(percent)
     near = (held.select("cluster", "part", "node", F.col("node").alias("root"), F.lit(True).alias("asks"), "hashes")
             .groupBy("cluster", "part").applyInArrow(compare, "a long, b long").checkpoint())
     # In clusters of several parts, all but the largest component ask the other parts too.
     split = held.filter("parts > 1").join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    largest = (split.groupBy("cluster", "root").count().groupBy(F.col("cluster").alias("of")).agg(F.max_by("root", F.struct("count", "root")).alias("largest")))
-    split = split.drop("of").join(largest, F.col("cluster") == F.col("of"))
+    largest = (split.groupBy("cluster", "root").count().groupBy(F.col("cluster").alias("of")).agg(F.max_by("root", F.struct("count", "root")).alias("largest"))).checkpoint()
+    split = split.drop("of").join(broadcast_if_small(largest), F.col("cluster") == F.col("of"))
     every = lambda name: F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(name)
     rows = lambda df, asks, *where: df.select("cluster", *where, "node", "root", F.lit(asks).alias("asks"), "hashes")
     asking = rows(split.filter("root != largest"), True, every("part"), F.col("part").alias("from"))
