@@ -158,3 +158,12 @@ def test_likeness_of_a_short_set_inside_a_long_one(spark):
     sets = spark.range(1).select(F.array(F.lit(7)).alias("a"), F.sequence(F.lit(1), F.lit(20)).alias("b"), F.array().cast("array<int>").alias("none"))
     got = sets.select(spotsigs.likeness(F.col("a"), F.col("b")), spotsigs.likeness(F.col("b"), F.col("a")), spotsigs.likeness(F.col("a"), F.col("none"))).first()
     assert tuple(got) == (0.05, 0.05, 0.0)
+
+
+def test_mix_leaves_texts_where_they_are(spark):
+    """Only the plan's few rows travel; documents are neither shuffled nor sorted."""
+    shared_root(spark)
+    docs = documents(spark, TEXTS)
+    sizes = docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count(F.col("text")).alias("size"))
+    plan = mixing.apply_mix(docs, mixing.plan_mix(sizes))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan
