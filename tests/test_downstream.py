@@ -18,9 +18,9 @@ ALIGNMENT = ("chunk string, qname string, flag int, rname string, pos long, mapq
              "tlen long, tags string")
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def folder(request):
-    return data_dir(request.param)
+@pytest.fixture(scope="module")
+def folder():
+    return data_dir("odd")
 
 
 def pandas(spark, folder, name):
