@@ -60,26 +60,6 @@ def fragment_rows(alignments: DataFrame, keep_secondary: bool = False, by_chunk:
     )
 
 
-def mate_blocks(rows: DataFrame, with_deletions: bool = True, extra: tuple = (),
-                use=None) -> DataFrame:
-    """One row per reference block of each mapped row (or of rows where
-    ``use`` holds).
-
-    Rows are selected inside the generator (``explode_outer`` of a
-    conditional array, then a filter on the generated column) rather than by
-    a filter on the input, so the optimizer cannot push the selection below
-    the fragment shuffle: every branch reads the same exchange.
-    """
-    keep = F.col("mapped") if use is None else use
-    blocks = F.when(keep, aligned_blocks(F.col("pos"), F.col("cigar"), with_deletions))
-    return rows.select(
-        "sample", "qname", *extra, "mate", "flag", F.col("rname").alias("contig"),
-        F.explode_outer(blocks).alias("b"),
-    ).filter(F.col("b").isNotNull()).select(
-        "sample", "qname", *extra, "mate", "flag", "contig",
-        F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
-
-
 def _fragment_genes(rows: DataFrame, exons: DataFrame, locus_col=None, strand: str = "none", every_gene: bool = False) -> DataFrame:
     """Per fragment (and locus): mapping state and the genes hit, with the
     number of mates hitting each.

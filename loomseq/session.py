@@ -71,10 +71,6 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def ensure_dir(uri: str) -> None:
-    os.makedirs(local_path(uri), exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 
