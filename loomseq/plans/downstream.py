@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomseq import session
-from loomseq.operators import cells, coverage, qc, transcripts
+from loomseq.operators import cells, coverage, duplicates, qc, splicing, transcripts
 from loomseq.plans.quantify import count_reads_per_gene
 from loomseq.sinks.text import write_sorted_files
+from loomseq.sources.annotation import transcripts as transcript_models
 from loomseq.tables import table
 
 
@@ -59,3 +60,18 @@ def project_cells_to_components(spark: SparkSession, data_dir: str) -> DataFrame
     """The ten main components of the cells' expression profiles."""
     session.ship_package(spark)
     return cells.principal_components(_cells(spark, data_dir)[0])
+
+
+def mark_duplicate_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fragments that are copies of another; all alignments are written with the duplicates flagged."""
+    alignments = table(spark, data_dir, "alignments")
+    ends = _staged(spark, duplicates.fragment_ends(alignments), "fragment-ends")
+    found = _staged(spark, duplicates.find_duplicates(ends), "duplicates")
+    duplicates.flag_duplicates(alignments, found).write.parquet(session.fresh_folder(spark, "flagged-alignments"))
+    return found
+
+
+def exon_inclusion_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each skippable exon is included, from the junction reads of both alignment passes."""
+    both = table(spark, data_dir, "alignments").unionByName(table(spark, data_dir, "second_pass_alignments"))
+    return splicing.exon_inclusion(both, transcript_models(table(spark, data_dir, "refflat")))

@@ -6,24 +6,21 @@ one row per read with both mates side by side::
     sample string, ordinal bigint, paired boolean,
     r1 struct<header, seq, plus, qual>, r2 struct<header, seq, plus, qual>
 
-``read_fastq`` is a Python data source over plain or gzip FASTQ files: each
-file is one input partition, read as a stream of four-line records, so a
-quality line starting with ``@`` is never mistaken for a header.
+``read_fastq`` reads plain and compressed files from any storage that Spark can
+read.  Plain files are cut into byte ranges for many tasks.  Records are told by
+the number of their first line, never by its text, so a quality line starting with
+``@`` is never mistaken for a header.
 """
 
 from __future__ import annotations
 
-import gzip
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from loomseq.functions.names import mate_of_file, run_of_file
 from loomseq.functions.reads import base_id
 from loomseq.operators.common import broadcast_if_small
-from loomseq.session import ship_package
+from loomseq.session import fresh_folder
 from loomseq.sources.manifest import manifest_entries
 
 READ_STRUCT = "struct<header:string,seq:string,plus:string,qual:string>"
@@ -34,66 +31,40 @@ def record_struct(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in ("header", "seq", "plus", "qual")])
 
 
-class _FilePartition(InputPartition):
-    def __init__(self, path: str):
-        super().__init__(path)
-        self.path = path
-
-
-class _FastqReader(DataSourceReader):
-    def __init__(self, paths: list[str]):
-        self.paths = paths
-
-    def partitions(self):
-        return [_FilePartition(p) for p in self.paths]
-
-    def read(self, partition) -> Iterator[tuple]:
-        path = partition.path
-        local = path[len("file://"):] if path.startswith("file://") else path
-        local = local[len("file:"):] if local.startswith("file:") else local
-        opener = gzip.open if local.endswith(".gz") else open
-        name = local.rsplit("/", 1)[-1]
-        with opener(local, "rt", encoding="ascii", newline="\n") as fh:
-            n = 0
-            while True:
-                header = fh.readline()
-                if not header:
-                    return
-                header = header.rstrip("\n")
-                if header == "":
-                    continue
-                seq = fh.readline().rstrip("\n")
-                plus = fh.readline()
-                qual = fh.readline()
-                yield (
-                    name, n, header, seq,
-                    plus.rstrip("\n") if plus else None,
-                    qual.rstrip("\n") if qual else None,
-                )
-                n += 1
-
-
-class FastqDataSource(DataSource):
-    """``spark.read.format("fastq").option("paths", "a,b").load()``."""
-
-    @classmethod
-    def name(cls):
-        return "fastq"
-
-    def schema(self):
-        return RECORD_SCHEMA
-
-    def reader(self, schema):
-        raw = self.options.get("paths") or self.options.get("path") or ""
-        paths = [p for p in raw.split(",") if p]
-        return _FastqReader(paths)
+def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of text files: ``file, file_name, line_no`` (from 0 per file) ``, value``.
+
+    The lines are written once to the shared folder with their place in the byte range
+    that held them, so a range's place among the others can't change between two reads.
+    A table with one row per range then gives every line its number.
+    """
+    staged = fresh_folder(spark, "lines")
+    spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("range"), F.monotonically_increasing_id().alias("at"), "value").write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    ranges = lines.groupBy("file", "range").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    shift = (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift")
+    return lines.join(broadcast_if_small(ranges.select("file", "range", shift)), ["file", "range"]).select(
+        "file", "file_name", (F.col("at") + F.col("shift")).alias("line_no"), "value")
 
 
 def read_fastq(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """FASTQ files -> ``fastq_records`` rows (``record_no`` from 0 per file)."""
-    ship_package(spark)
-    spark.dataSource.register(FastqDataSource)
-    return spark.read.format("fastq").option("paths", ",".join(paths)).load()
+    """FASTQ files -> ``fastq_records`` rows (``record_no`` from 0 per file).
+
+    Four lines make a record, whatever they hold.  Empty lines after the last record
+    are left out; of a record cut short by the file's end, the missing fields are null
+    (the sequence empty).
+    """
+    if not paths:
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    part = F.col("line_no") % 4
+    fields = [F.first(F.when(part == i, F.col("value")), ignorenulls=True).alias(name)
+              for i, name in enumerate(("header", "seq", "plus", "qual"))]
+    records = numbered_lines(spark, paths).groupBy("file", "file_name", F.floor(F.col("line_no") / 4).alias("record_no")).agg(*fields)
+    return records.filter(F.col("header") != "").select(
+        "file_name", "record_no", "header", F.coalesce("seq", F.lit("")).alias("seq"), "plus", "qual")
 
 
 def fragments_from_records(records: DataFrame, manifest_lines: DataFrame) -> DataFrame:
