@@ -1,101 +1,26 @@
 """FASTA files -> positioned sequence tiles.
 
-Genome FASTA files are large and unsplittable by line number, so the reader
-cuts each plain file into byte ranges: a Python data source emits every line
-of its range with the line's byte offset (a line belongs to the range it
-starts in).  Contig names and base positions are then derived with windows
-over one range at a time plus a small table of per-range totals, so no file
-is ever handled whole by one task.  Lines are finally cut into fixed-width
-tiles: ``contig`` (name up to the first white space), ``start_pos`` (1,
-1 + width, ...) and ``seq`` (case kept, last tile shorter).  gzip files
-cannot be split and form one range each.
+Files are read from any storage that Spark can read; plain ones are cut into byte
+ranges for many tasks, compressed ones form one range each.  Contig names and
+base positions are derived with windows over one range at a time plus a small
+table of per-range totals, so no file is ever handled whole by one task.  Lines
+are finally cut into fixed-width tiles: ``contig`` (name up to the first white
+space), ``start_pos`` (1, 1 + width, ...) and ``seq`` (case kept, last tile
+shorter).
 """
 
 from __future__ import annotations
 
-import gzip
-import os
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-from loomseq.session import local_path, ship_package
-
-LINE_SCHEMA = "file string, block bigint, offset bigint, line string"
-
-
-class _Range(InputPartition):
-    def __init__(self, path: str, start: int, end: int):
-        super().__init__((path, start, end))
-        self.path, self.start, self.end = path, start, end
-
-
-class _LineReader(DataSourceReader):
-    def __init__(self, paths: list[str], split_bytes: int):
-        self.paths = paths
-        self.split_bytes = split_bytes
-
-    def partitions(self):
-        parts = []
-        for p in self.paths:
-            local = local_path(p)
-            size = os.path.getsize(local)
-            if local.endswith(".gz") or size == 0:
-                parts.append(_Range(p, 0, max(size, 1)))
-                continue
-            for a in range(0, size, self.split_bytes):
-                parts.append(_Range(p, a, min(a + self.split_bytes, size)))
-        return parts
-
-    def read(self, part) -> Iterator[tuple]:
-        local = local_path(part.path)
-        if local.endswith(".gz"):
-            with gzip.open(local, "rb") as fh:
-                off = 0
-                for raw in fh:
-                    yield (part.path, 0, off, raw.rstrip(b"\r\n").decode("ascii", "replace"))
-                    off += len(raw)
-            return
-        with open(local, "rb") as fh:
-            pos = part.start
-            if pos > 0:
-                fh.seek(pos - 1)
-                if fh.read(1) != b"\n":
-                    skipped = fh.readline()
-                    pos += len(skipped)
-            else:
-                fh.seek(0)
-            while pos < part.end:
-                raw = fh.readline()
-                if not raw:
-                    break
-                yield (part.path, part.start, pos, raw.rstrip(b"\r\n").decode("ascii", "replace"))
-                pos += len(raw)
-
-
-class FastaLinesSource(DataSource):
-    """``spark.read.format("fasta_lines").option("paths", ...)``: lines with
-    byte offsets, one input partition per byte range."""
-
-    @classmethod
-    def name(cls):
-        return "fasta_lines"
-
-    def schema(self):
-        return LINE_SCHEMA
 
-    def reader(self, schema):
-        paths = [p for p in (self.options.get("paths") or "").split(",") if p]
-        return _LineReader(paths, int(self.options.get("split_bytes", str(64 << 20))))
+from loomseq.sources.lines import placed_lines
 
 
-def fasta_lines(spark: SparkSession, paths: list[str], split_bytes: int = 64 << 20) -> DataFrame:
-    ship_package(spark)
-    spark.dataSource.register(FastaLinesSource)
-    return (spark.read.format("fasta_lines").option("paths", ",".join(paths))
-            .option("split_bytes", str(split_bytes)).load())
+def fasta_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file, block, offset, line``: lines in the order of ``offset`` within their byte range ``block``."""
+    return placed_lines(spark, paths).select(
+        "file", F.col("range").alias("block"), F.col("at").alias("offset"), F.rtrim("value", F.lit("\r")).alias("line"))
 
 
 def positioned_lines(lines: DataFrame) -> DataFrame:
@@ -162,6 +87,6 @@ def lines_to_tiles(pl: DataFrame, width: int = 1000) -> DataFrame:
     return tiles.select("contig", (F.col("tile") * width + 1).cast("bigint").alias("start_pos"), "seq")
 
 
-def read_fasta(spark: SparkSession, paths: list[str], width: int = 1000, split_bytes: int = 64 << 20) -> DataFrame:
+def read_fasta(spark: SparkSession, paths: list[str], width: int = 1000) -> DataFrame:
     """FASTA files -> ``contig, start_pos, seq`` tiles of ``width`` bases."""
-    return lines_to_tiles(positioned_lines(fasta_lines(spark, paths, split_bytes)), width)
+    return lines_to_tiles(positioned_lines(fasta_lines(spark, paths)), width)

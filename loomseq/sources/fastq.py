@@ -14,13 +14,13 @@ the number of their first line, never by its text, so a quality line starting wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomseq.functions.names import mate_of_file, run_of_file
 from loomseq.functions.reads import base_id
 from loomseq.operators.common import broadcast_if_small
-from loomseq.session import fresh_folder
+from loomseq.sources.lines import numbered_lines
 from loomseq.sources.manifest import manifest_entries
 
 READ_STRUCT = "struct<header:string,seq:string,plus:string,qual:string>"
@@ -31,25 +31,6 @@ def record_struct(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in ("header", "seq", "plus", "qual")])
 
 
-def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of text files: ``file, file_name, line_no`` (from 0 per file) ``, value``.
-
-    The lines are written once to the shared folder with their place in the byte range
-    that held them, so a range's place among the others can't change between two reads.
-    A table with one row per range then gives every line its number.
-    """
-    staged = fresh_folder(spark, "lines")
-    spark.read.option("lineSep", "\n").text(paths).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("range"), F.monotonically_increasing_id().alias("at"), "value").write.parquet(staged)
-    lines = spark.read.parquet(staged)
-    ranges = lines.groupBy("file", "range").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
-    earlier = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    shift = (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift")
-    return lines.join(broadcast_if_small(ranges.select("file", "range", shift)), ["file", "range"]).select(
-        "file", "file_name", (F.col("at") + F.col("shift")).alias("line_no"), "value")
-
-
 def read_fastq(spark: SparkSession, paths: list[str]) -> DataFrame:
     """FASTQ files -> ``fastq_records`` rows (``record_no`` from 0 per file).
 

@@ -37,3 +37,14 @@ def sf0001():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
+
+
+@pytest.fixture
+def small_ranges(spark):
+    """Spark cuts input files into many small byte ranges."""
+    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

@@ -2,21 +2,9 @@
 
 import gzip
 
-import pytest
-
 from loomseq.sources.fastq import read_fastq
 
 
-@pytest.fixture
-def small_ranges(spark):
-    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
 def made_up_records(n):
     """Made up for the test: quality and plus lines that look like headers, and empty reads."""
     return [(f"@r{i} x", "ACGT" * (i % 23), "+" if i % 3 else f"+r{i}", ("@+!I" * (i % 23))) for i in range(n)]

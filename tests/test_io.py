@@ -71,7 +71,7 @@ def test_fastq_export_round_trip(spark, sf0001, tmp_path):
     assert got == sorted((h, s if s is not None else "") for h, s in want)
 
 
-def test_fasta_tiles_round_trip(spark, sf001, tmp_path):
+def test_fasta_tiles_round_trip(spark, sf001, tmp_path, small_ranges):
     tiles = table(spark, sf001, "genome_tiles").dropDuplicates(["contig", "start_pos"]).toPandas()
     path = tmp_path / "g.fa"
     with open(path, "w") as fh:
@@ -80,7 +80,7 @@ def test_fasta_tiles_round_trip(spark, sf001, tmp_path):
             fh.write(f">{contig} made-up description\n")
             for i in range(0, len(seq), 60):
                 fh.write(seq[i:i + 60] + "\n")
-    got = read_fasta(spark, [str(path)], width=1000, split_bytes=3000).toPandas()
+    got = read_fasta(spark, [str(path)], width=1000).toPandas()
     a = sorted(map(tuple, got[["contig", "start_pos", "seq"]].values.tolist()))
     b = sorted(map(tuple, tiles[["contig", "start_pos", "seq"]].values.tolist()))
     assert a == b
