@@ -36,8 +36,8 @@ def default_model() -> str:
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of secrets in every document, with the number of each known format."""
     found = secret_scan.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
-    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(secret_scan.KINDS[:3])]
+    count = lambda k: F.size(F.filter("base_spans", lambda s: s["kind"] == k)).cast("long")
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(F.col("base_spans")), 256).alias("base_sha256"),
                         secret_scan.spans_text(F.col("spans")).alias("spans"))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loomseq.llm import minhash, mixing, quality, secret_scan, sharding, spotsigs
+from loomseq.llm import minhash, mixing, quality, queries, secret_scan, sharding, spotsigs
 from loomseq.llm.sentencepiece_codec import Codec
 from loomseq.session import shared_root
 
@@ -68,6 +68,15 @@ def test_secrets_and_redaction(spark):
     assert rows[0].clean == "é #' end" and rows[4].clean == "key #" and rows[1].clean == "token: abc" and rows[6].clean is None
 
 
+def test_secrets_are_counted_by_format(spark, tmp_path):
+    # Invented secrets: one text with several of a kind, one where a kind comes before an earlier listed one.
+    hexadecimal, access = "0123456789abcdef" * 2, "AKIA" + "Q7" * 8
+    texts = [f"{hexadecimal} {hexadecimal} {access}", f"{access} password=hunter22", f"token: {hexadecimal}", "nothing", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secrets_in_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in found] == [(0, 1, 2), (1, 1, 0), (1, 0, 1), (0, 0, 0), (0, 0, 0)]
+
+
 def test_window_entropy_equals_recounting(spark):
     rng = np.random.default_rng(5)
     tokens = ["".join(rng.choice(list("abcdef0123"), rng.integers(20, 45))) for _ in range(60)]
