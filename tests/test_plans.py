@@ -1,7 +1,7 @@
 """Physical plan checks: interval joins stay equi-joins, the fragment folds
 reuse one shuffle, trims add no exchange and no row-at-a-time Python UDF."""
 
-from loomseq.operators import counting
+from loomseq.operators import align, counting
 from loomseq.plans import quantify, reads
 from loomseq.sources.annotation import gtf_exons
 from loomseq.tables import table
@@ -34,3 +34,8 @@ def test_trims_add_no_exchange(spark, sf001):
 def test_scan_prunes_columns(spark, sf001):
     p = plan(quantify.decode_sam_flags(spark, sf001))
     assert "ReadSchema: struct<flag:int>" in p
+
+
+def test_seed_index_never_broadcasts_kmers(spark, sf001):
+    p = plan(align.seed_index(table(spark, sf001, "genome_tiles")))
+    assert "SortMergeJoin [kmer" in p and "BroadcastHashJoin [kmer" not in p, p
