@@ -36,6 +36,8 @@ def test_scan_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<flag:int>" in p
 
 
-def test_seed_index_never_broadcasts_kmers(spark, sf001):
-    p = plan(align.seed_index(table(spark, sf001, "genome_tiles")))
+def test_seed_index_never_broadcasts_kmers(spark, tmp_path):
+    # A made-up contig; its file is small enough to be broadcast.
+    spark.createDataFrame([("c", 1, "ACGT" * 250)], "contig string, start_pos long, seq string").write.parquet(f"{tmp_path}/tiles")
+    p = plan(align.seed_index(spark.read.parquet(f"{tmp_path}/tiles")))
     assert "SortMergeJoin [kmer" in p and "BroadcastHashJoin [kmer" not in p, p
