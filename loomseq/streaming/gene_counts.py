@@ -1,120 +1,65 @@
 """Gene counts maintained while alignment files arrive as a stream.
 
-A fragment's rows may arrive in different micro-batches, and exact repeats
-in any batch, so each fragment keeps its evidence in Spark's state store
-(``applyInPandasWithState`` keyed by ``(sample, qname)``): the distinct rows
-seen and the genes their blocks hit.  Whenever a fragment's gene under the
-one-gene rule changes, the operator emits ``-1`` for the old gene and ``+1``
-for the new one.  ``foreachBatch`` writes each micro-batch's deltas into a
-folder named by its batch id, overwriting a replayed batch, so a restart from
-the checkpoint never counts twice.  Counts are the sum of the deltas.
+A fragment's rows may arrive in different micro-batches, and exact repeats in
+any batch.  A streaming aggregation keyed by ``(sample, qname)`` therefore keeps
+each fragment's evidence in Spark's state store: its largest NH and the distinct
+genes that its mates hit, which repeats don't change.  Each micro-batch gives the
+fragments it touched with their gene under the one-gene rule.  ``foreachBatch``
+writes them into a folder named by the batch id, overwriting a replayed batch, so a
+restart from the checkpoint never counts twice.  A fragment counts for the gene of
+the last batch that touched it.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loomseq.functions.names import sample_name
 from loomseq.functions.sam import aligned_blocks, flag_set, nh_tag
-from loomseq.operators.counting import gene_regions
+from loomseq.operators.counting import PRIMARY_EXCLUDE, gene_regions
 from loomseq.operators.intervals import overlap_join
-from loomseq.session import ship_package
 
 ALIGNMENT_SCHEMA = ("chunk string, qname string, flag int, rname string, pos bigint, mapq int, cigar string, "
                     "rnext string, pnext bigint, tlen bigint, tags string")
-DELTA_SCHEMA = "sample string, gene string, delta long"
-STATE_SCHEMA = "doc string"
+ASSIGNED_SCHEMA = "sample string, qname string, gene string"
 
 
-def evidence(rows: DataFrame, exons: DataFrame) -> DataFrame:
-    """Per alignment row one base row (gene null) plus one row per gene its
-    blocks hit: ``sample, qname, row_key, primary, mapped, nh, mate, gene``."""
+def assigned_genes(rows: DataFrame, exons: DataFrame) -> DataFrame:
+    """``sample, qname, gene`` of every fragment with a mapped primary row; the gene is
+    null unless exactly one counts.  One aggregation, so that it also runs on a stream."""
     f = F.col("flag")
-    base = rows.select(
-        sample_name("chunk").alias("sample"), "qname",
-        F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in
-                                       ["chunk", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext",
-                                        "tlen", "tags"]]), 256).alias("row_key"),
-        (f.bitwiseAND(256 | 2048) == 0).alias("primary"),
-        (~flag_set(f, 4) & (F.col("cigar") != "*") & (F.col("rname") != "*")).alias("mapped"),
-        nh_tag(F.col("tags")).alias("nh"),
-        F.when(flag_set(f, 128), 2).otherwise(1).alias("mate"),
-        F.col("rname").alias("contig"), "pos", "cigar",
-    )
-    blocks = base.filter(F.col("primary") & F.col("mapped")).select(
-        "sample", "qname", "row_key", "primary", "mapped", "nh", "mate", "contig",
-        F.explode(aligned_blocks(F.col("pos"), F.col("cigar"), True)).alias("b"),
-    ).select("sample", "qname", "row_key", "primary", "mapped", "nh", "mate", "contig",
-             F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
-    hits = overlap_join(blocks, gene_regions(exons), ["contig"], ("b_start", "b_end"), ("g_start", "g_end"))
-    cols = ["sample", "qname", "row_key", "primary", "mapped", "nh", "mate", "gene"]
-    return base.withColumn("gene", F.lit(None).cast("string")).select(*cols).unionByName(hits.select(*cols))
-
-
-def _assigned_gene(doc: dict) -> str | None:
-    rows = doc["rows"]
-    mapped = [r for r in rows.values() if r[0] and r[1]]
-    if not mapped:
-        return None
-    if max(r[2] for r in mapped) > 1:
-        return None
-    mates: dict[str, set] = {}
-    for key, gene in doc["hits"]:
-        r = rows.get(key)
-        if r and r[0] and r[1]:
-            mates.setdefault(gene, set()).add(r[3])
-    if len(mates) == 1:
-        return next(iter(mates))
-    both = [g for g, m in mates.items() if len(m) == 2]
-    return both[0] if len(both) == 1 else None
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    doc = json.loads(state.get[0]) if state.exists else {"rows": {}, "hits": [], "gene": None}
-    hits = {tuple(h) for h in doc["hits"]}
-    for pdf in batches:
-        for rec in pdf.itertuples(index=False):
-            if rec.row_key not in doc["rows"]:
-                doc["rows"][rec.row_key] = [bool(rec.primary), bool(rec.mapped), int(rec.nh), int(rec.mate)]
-            if rec.gene is not None and not pd.isna(rec.gene):
-                hits.add((rec.row_key, rec.gene))
-    doc["hits"] = sorted(hits)
-    new = _assigned_gene(doc)
-    old = doc["gene"]
-    out = []
-    if new != old:
-        if old is not None:
-            out.append((key[0], old, -1))
-        if new is not None:
-            out.append((key[0], new, 1))
-        doc["gene"] = new
-    state.update((json.dumps(doc),))
-    yield pd.DataFrame(out, columns=["sample", "gene", "delta"])
+    mapped = (f.bitwiseAND(PRIMARY_EXCLUDE) == 0) & ~flag_set(f, 4) & (F.col("cigar") != "*") & (F.col("rname") != "*")
+    blocks = rows.filter(mapped).select(
+        sample_name("chunk").alias("sample"), "qname", nh_tag(F.col("tags")).alias("nh"),
+        F.when(flag_set(f, 128), 2).otherwise(1).alias("mate"), F.col("rname").alias("contig"),
+        F.explode_outer(aligned_blocks(F.col("pos"), F.col("cigar"), True)).alias("b"),
+    ).select("sample", "qname", "nh", "mate", "contig", F.col("b.start").alias("b_start"), F.col("b.end").alias("b_end"))
+    hits = overlap_join(blocks, gene_regions(exons), ["contig"], ("b_start", "b_end"), ("g_start", "g_end"), how="left")
+    fragments = hits.groupBy("sample", "qname").agg(
+        F.max("nh").alias("nh"), F.collect_set(F.when(F.col("gene").isNotNull(), F.struct("gene", "mate"))).alias("hits"))
+    genes = F.array_distinct(F.transform("hits", lambda h: h["gene"]))
+    both = F.transform(F.filter("hits", lambda h: (h["mate"] == 1) & F.exists("hits", lambda o: (o["mate"] == 2) & (o["gene"] == h["gene"]))),
+                       lambda h: h["gene"])
+    gene = F.when(F.col("nh") > 1, None).when(F.size(genes) == 1, F.get(genes, F.lit(0))).when(F.size(both) == 1, F.get(both, F.lit(0)))
+    return fragments.select("sample", "qname", gene.alias("gene"))
 
 
 def start_gene_counts(spark: SparkSession, source: str, exons: DataFrame, checkpoint: str, out: str,
                       files_per_batch: int = 1) -> StreamingQuery:
     """Start the counting stream over Parquet alignment files in ``source``."""
-    ship_package(spark)
     stream = spark.readStream.schema(ALIGNMENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    ev = evidence(stream, exons)
-    deltas = ev.groupBy("sample", "qname").applyInPandasWithState(
-        _update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/deltas/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/assigned/batch_id={batch_id}")
 
-    return deltas.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).start()
+    return (assigned_genes(stream, exons).writeStream.outputMode("update").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).start())
 
 
 def read_gene_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current counts: the deltas of all written batches summed, count > 0."""
-    d = spark.read.schema(DELTA_SCHEMA + ", batch_id long").parquet(f"{out}/deltas")
-    return d.groupBy("sample", "gene").agg(F.sum("delta").alias("count")).filter(F.col("count") > 0)
+    """Current counts: each fragment's gene as of its last batch, count > 0."""
+    d = spark.read.schema(ASSIGNED_SCHEMA + ", batch_id long").parquet(f"{out}/assigned")
+    last = d.groupBy("sample", "qname").agg(F.max(F.struct("batch_id", "gene"))["gene"].alias("gene"))
+    return last.filter(F.col("gene").isNotNull()).groupBy("sample", "gene").agg(F.count(F.lit(1)).alias("count"))
