@@ -1,7 +1,8 @@
 """FASTA files -> positioned sequence tiles.
 
 Files are read from any storage that Spark can read; plain ones are cut into byte
-ranges for many tasks, compressed ones form one range each.  Contig names and
+ranges for many tasks, compressed ones form one range each.  Neighbouring lines of
+bases are joined as they are read, so that few rows are sorted.  Contig names and
 base positions are derived with windows over one range at a time plus a small
 table of per-range totals, so no file is ever handled whole by one task.  Lines
 are finally cut into fixed-width tiles: ``contig`` (name up to the first white
@@ -11,16 +12,45 @@ shorter).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomseq.session import ship_package
 from loomseq.sources.lines import placed_lines
 
+#: About as many bases are joined in one row.
+JOINED = 1 << 14
+
+
+def _join_bases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins neighbouring lines of one byte range, except headers; a joined line has the place of its first."""
+    for lines in batches:
+        if lines.num_rows:
+            header = pc.starts_with(lines["value"], ">").to_numpy(zero_copy_only=False)
+            part = np.cumsum(pc.binary_length(lines["value"]).to_numpy()) // JOINED
+            file = lines["file"].dictionary_encode().indices.to_numpy()
+            begins = header.copy()
+            begins[0] = True
+            begins[1:] |= header[:-1]
+            for column in (part, file, lines["range"].to_numpy()):
+                begins[1:] |= column[1:] != column[:-1]
+            first = np.flatnonzero(begins)
+            groups = pa.ListArray.from_arrays(pa.array(np.append(first, lines.num_rows), pa.int32()), lines["value"])
+            kept = lines.take(pa.array(first))
+            lines = kept.set_column(kept.schema.get_field_index("value"), "value", pc.binary_join(groups, ""))
+        yield lines
+
 
 def fasta_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``file, block, offset, line``: lines in the order of ``offset`` within their byte range ``block``."""
-    return placed_lines(spark, paths).select(
-        "file", F.col("range").alias("block"), F.col("at").alias("offset"), F.rtrim("value", F.lit("\r")).alias("line"))
+    """``file, block, offset, line``: headers and joined lines of bases, in the order of ``offset`` within their byte range ``block``."""
+    ship_package(spark)
+    joined = placed_lines(spark, paths, lambda lines: lines.withColumn("value", F.rtrim("value", F.lit("\r"))).mapInArrow(_join_bases, lines.schema))
+    return joined.select("file", F.col("range").alias("block"), F.col("at").alias("offset"), F.col("value").alias("line"))
 
 
 def positioned_lines(lines: DataFrame) -> DataFrame:
