@@ -9,8 +9,9 @@
 * ``map_chunks`` - a table function from a chunk to rows (alignments, counts,
   metrics) by a user's own aligner or counter, with pass-through arguments.
 
-Each chunk is one group of ``applyInPandas``, bounded by the chunk size.  The
-program runs in a working folder private to the task attempt, inside the
+Each chunk is one group, bounded by the chunk size.  ``transform_chunks`` holds it
+in Arrow's compact form only until its files are written, and reads the rewritten
+files record by record.  The program runs in a working folder private to the task attempt, inside the
 executor's own Spark work directory, created and removed by the task itself,
 so a retried attempt starts clean.
 """
@@ -21,9 +22,12 @@ import os
 import shutil
 import subprocess
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,30 +35,34 @@ FRAGMENT_SCHEMA = ("sample string, chunk string, ordinal bigint, paired boolean,
                    "r1 struct<header:string,seq:string,plus:string,qual:string>, "
                    "r2 struct<header:string,seq:string,plus:string,qual:string>")
 _FIELDS = ("header", "seq", "plus", "qual")
+_RECORD = pa.struct([(f, pa.string()) for f in _FIELDS])
+_FRAGMENT = pa.schema([("sample", pa.string()), ("chunk", pa.string()), ("ordinal", pa.int64()), ("paired", pa.bool_()),
+                       ("r1", _RECORD), ("r2", _RECORD)])
+#: Fragments that are Python objects at a time.
+SLICE = 5_000
 
 
-def _write_fastq(records, path: str) -> None:
-    with open(path, "w", encoding="ascii", newline="\n") as fh:
+def _write_fastq(records: Iterable[dict], path: str) -> None:
+    with open(path, "a", encoding="ascii", newline="\n") as fh:
         for rec in records:
             fh.write("\n".join("" if rec.get(f) is None else rec[f] for f in _FIELDS))
             fh.write("\n")
 
 
-def _second_mates(pdf: pd.DataFrame) -> list[dict]:
+def _second_mates(pdf: Mapping[str, Iterable]) -> list[dict]:
     """The mate-2 records in the order of mate 1.  A missing one is a record
     without bases under its mate's id, so that both files keep the same order."""
     return [r2 if r2 is not None else {"header": r1["header"], "plus": "+"} for r1, r2 in zip(pdf["r1"], pdf["r2"])]
 
 
-def _read_fastq(path: str) -> list[dict]:
-    out = []
-    with open(path, encoding="ascii", newline="\n") as fh:
-        lines = fh.read().split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    for i in range(0, len(lines) - len(lines) % 4, 4):
-        out.append(dict(zip(_FIELDS, lines[i: i + 4])))
-    return out
+def _read_fastq(fh) -> Iterator[tuple[int, dict]]:
+    """The records from where the binary file ``fh`` stands, each with its place."""
+    while True:
+        place = fh.tell()
+        lines = [fh.readline() for _ in _FIELDS]
+        if not lines[-1]:
+            return
+        yield place, {f: line.decode("ascii").removesuffix("\n") for f, line in zip(_FIELDS, lines)}
 
 
 def _read_id(header: str) -> str:
@@ -96,41 +104,49 @@ def transform_chunks(fragments: DataFrame, command: Sequence[str] | Callable, fi
     """
     names = list(files)
 
-    def per_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ordinal")
-        sample, chunk = pdf["sample"].iloc[0], pdf["chunk"].iloc[0]
-        paired = bool(pdf["paired"].iloc[0])
+    def written(batches: Iterator[pa.RecordBatch], work: str) -> tuple[str, str, list[str], set[str]]:
+        """Sample, chunk and mate files, and the ids of reads without a second mate."""
+        table = pa.Table.from_batches(batches).combine_chunks()
+        order = pc.sort_indices(table["ordinal"])
+        sample, chunk, paired = (table[c][order[0].as_py()].as_py() for c in ("sample", "chunk", "paired"))
+        paths = [os.path.join(work, name) for name in (("r1.fastq", "r2.fastq") if paired else ("r1.fastq",))]
+        absent = set()
+        for start in range(0, table.num_rows, SLICE):
+            some = table.select(["r1", "r2"]).take(order.slice(start, SLICE)).to_pydict()
+            _write_fastq(some["r1"], paths[0])
+            if paired:
+                _write_fastq(_second_mates(some), paths[1])
+                absent |= {_read_id(r1["header"]) for r1, r2 in zip(some["r1"], some["r2"]) if r2 is None}
+        return sample, chunk, paths, absent
+
+    def paired_again(paths: list[str], absent: set[str]) -> Iterator[tuple[dict, dict]]:
+        with open(paths[0], "rb") as first, open(paths[1], "rb") as second:
+            last = {_read_id(r["header"]): place for place, r in _read_fastq(first)}
+            for _, r in _read_fastq(second):
+                read = _read_id(r["header"])
+                if read in last and (r["seq"] or read not in absent):
+                    first.seek(last[read])
+                    yield next(_read_fastq(first))[1], r
+
+    def single(path: str) -> Iterator[tuple[dict, None]]:
+        with open(path, "rb") as fh:
+            for _, r in _read_fastq(fh):
+                yield r, None
+
+    def per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = _task_folder()
         try:
-            p1, p2 = os.path.join(work, "r1.fastq"), os.path.join(work, "r2.fastq")
-            _write_fastq([r for r in pdf["r1"]], p1)
-            args = [p1]
-            if paired:
-                _write_fastq(_second_mates(pdf), p2)
-                args.append(p2)
-            _run(command, args + _support_paths(names), work)
-            m1 = _read_fastq(p1)
-            if not paired:
-                rows = [(sample, chunk, i, False, r, None) for i, r in enumerate(m1)]
-            else:
-                last = {}
-                for r in m1:
-                    last[_read_id(r["header"])] = r
-                absent = {_read_id(r1["header"]) for r1, r2 in zip(pdf["r1"], pdf["r2"]) if r2 is None}
-                rows, n = [], 0
-                for r in _read_fastq(p2):
-                    if not r["seq"] and _read_id(r["header"]) in absent:
-                        continue
-                    mate = last.get(_read_id(r["header"]))
-                    if mate is not None:
-                        rows.append((sample, chunk, n, True, mate, r))
-                        n += 1
+            sample, chunk, paths, absent = written(batches, work)
+            _run(command, paths + _support_paths(names), work)
+            paired = len(paths) == 2
+            rows = enumerate(paired_again(paths, absent) if paired else single(paths[0]))
+            while some := list(islice(rows, SLICE)):
+                yield pa.RecordBatch.from_pylist([dict(zip(_FRAGMENT.names, (sample, chunk, n, paired, *mates))) for n, mates in some], _FRAGMENT)
         finally:
             shutil.rmtree(work, ignore_errors=True)
-        return pd.DataFrame(rows, columns=["sample", "chunk", "ordinal", "paired", "r1", "r2"])
 
     return fragments.select("sample", F.col("chunk").cast("string").alias("chunk"), "ordinal", "paired", "r1",
-                            "r2").groupBy("sample", "chunk").applyInPandas(per_chunk, FRAGMENT_SCHEMA)
+                            "r2").groupBy("sample", "chunk").applyInArrow(per_chunk, FRAGMENT_SCHEMA)
 
 
 def map_chunks(fragments: DataFrame, tool: Callable, schema: str, extra_args: Sequence[str] = ()) -> DataFrame:
